@@ -13,23 +13,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-# A translation table larger than this is joined by shuffle rather than broadcast.
-MAX_BROADCAST_TRANSLATIONS = 100_000
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``dim`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is returned unhinted and
-    joins by shuffle.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def translate_products(products: DataFrame, category_names: DataFrame,
-                       broadcast_check: bool = True) -> DataFrame:
+def translate_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with their English category and a resolved label.
 
     ``product_category_name_english`` matches the Portuguese name exactly, else NULL;
@@ -37,8 +22,6 @@ def translate_products(products: DataFrame, category_names: DataFrame,
     Translation keys are unique in the input, so the left join keeps one row per product.
     """
     names = category_names.select("product_category_name", "product_category_name_english")
-    if broadcast_check:
-        names = bounded_broadcast(names, MAX_BROADCAST_TRANSLATIONS)
     return (
         products.select("product_id", "product_category_name")
         .join(names, "product_category_name", "left")
@@ -51,15 +34,14 @@ def translate_products(products: DataFrame, category_names: DataFrame,
 
 
 def item_enrichment(items: DataFrame, products: DataFrame, category_names: DataFrame,
-                    merchants: DataFrame | None = None,
-                    broadcast_check: bool = True) -> DataFrame:
+                    merchants: DataFrame | None = None) -> DataFrame:
     """Item rows with ``category``, ``product_category_name_english`` and ``seller_state``.
 
     Every item row stays, repeats and unknown products or sellers included: an unknown
     product gets category ``unknown`` and a NULL English name, an unknown seller a NULL state.
     Without ``merchants`` the seller state is left out.
     """
-    cats = translate_products(products, category_names, broadcast_check).select(
+    cats = translate_products(products, category_names).select(
         "product_id", "category", "product_category_name_english")
     out = items.join(cats, "product_id", "left")
     cols = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, enrich, rollups, sketches
-from orderlens.plans import marts, reports
+from orderlens.plans import features, jobs, marts, models, reports, split
 from orderlens.sources.tables import load_dataset, raw_dataset_load as _raw_load, read_table
 
 
@@ -219,3 +219,68 @@ def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.top_sellers(read_table(spark, data_dir, "order_items"))
+
+
+# Learned jobs.
+
+def operations_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.operations_features(marts.operations_order_mart(_ds(spark, data_dir)))
+
+
+def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = _ds(spark, data_dir)
+    return features.review_features(ds, marts.review_order_mart(ds))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations preset's split of its feature table."""
+    table = operations_features(spark, data_dir)
+    return split.stratified_split(table, features.OPERATIONS.test_fraction).select(
+        "order_id", "label", "is_test")
+
+
+def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = operations_features(spark, data_dir).select("order_id", "label")
+    return split.class_balance_weights(table).select("order_id", "label", "weight")
+
+
+def compare_models_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.compare_models(operations_features(spark, data_dir), features.OPERATIONS)
+
+
+def compare_models_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.compare_models(review_features(spark, data_dir), features.REVIEW)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = models.train_models(review_features(spark, data_dir), features.REVIEW,
+                                  logistic=False)
+    return models.feature_importance(trained)
+
+
+def low_review_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = models.train_models(review_features(spark, data_dir), features.REVIEW,
+                                  logistic=False)
+    return models.risk_scores(trained)
+
+
+# End-to-end jobs; outputs go to a folder beside the session's checkpoints.
+
+def analytics_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.analytics_build_run(spark, data_dir)
+
+
+def experience_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.experience_model_run(spark, data_dir)
+
+
+def sql_views_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.sql_views_run(spark, data_dir)
+
+
+def dashboard_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.dashboard_exports_run(spark, data_dir)
+
+
+def mart_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.mart_partitioned_export(spark, data_dir)

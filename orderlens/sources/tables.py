@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,38 +45,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return bind_columns(df, name)
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """The eight raw marketplace tables, typed and bound by name."""
-
-    orders: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    buyers: DataFrame
-    merchants: DataFrame
-    products: DataFrame
-    category_names: DataFrame
+    """The eight raw marketplace tables, typed and bound by name.
 
+    Built from a folder, each table is read on first use, so a query only opens the tables
+    it needs; :meth:`validate` reads every table up front for jobs that must fail before any
+    work when an input is missing.
+    """
 
-# Dataset attribute -> table name.
-DATASET_TABLES = dict(zip(
-    [f.name for f in fields(Dataset)],
-    ["shop_orders", "order_items", "order_payments", "order_reviews", "buyers",
-     "merchants", "products", "category_names"],
-))
+    def __init__(self, spark: SparkSession | None = None, data_dir: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
+        self._spark, self._dir = spark, data_dir
+        self._frames: dict[str, DataFrame] = dict(frames or {})
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._spark is None:
+                raise MissingInputError(f"table {name} is missing")
+            self._frames[name] = read_table(self._spark, self._dir, name)
+        return self._frames[name]
+
+    def validate(self) -> "Dataset":
+        for name in TABLES:
+            self.table(name)
+        return self
+
+    orders = property(lambda self: self.table("shop_orders"))
+    items = property(lambda self: self.table("order_items"))
+    payments = property(lambda self: self.table("order_payments"))
+    reviews = property(lambda self: self.table("order_reviews"))
+    buyers = property(lambda self: self.table("buyers"))
+    merchants = property(lambda self: self.table("merchants"))
+    products = property(lambda self: self.table("products"))
+    category_names = property(lambda self: self.table("category_names"))
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    """Load all eight tables; fails before any work if one is missing or incomplete."""
-    return Dataset(**{attr: read_table(spark, data_dir, table)
-                      for attr, table in DATASET_TABLES.items()})
+    """The eight tables of ``data_dir``, each read when first used."""
+    return Dataset(spark, data_dir)
 
 
 def dataset_from_frames(frames: dict[str, DataFrame]) -> Dataset:
-    """Build a Dataset from DataFrames keyed by table name, binding each by column name."""
-    return Dataset(**{attr: bind_columns(frames[table], table)
-                      for attr, table in DATASET_TABLES.items()})
+    """A Dataset over DataFrames keyed by table name, each bound by column name."""
+    return Dataset(frames={name: bind_columns(df, name) for name, df in frames.items()})
 
 
 def raw_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +96,11 @@ def raw_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Every table is bound and checked before counting, so a missing table or column fails the
     job with its name. The counts run as one Spark job over a union of per-table counts.
     """
-    ds = load_dataset(spark, data_dir)
+    ds = load_dataset(spark, data_dir).validate()
     counts = [
-        getattr(ds, attr).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+        ds.table(table).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table).alias("table_name"), "rows")
-        for attr, table in DATASET_TABLES.items()
+        for table in TABLES
     ]
     out = counts[0]
     for part in counts[1:]:
