@@ -28,7 +28,7 @@ from orderlens.functions.timestamps import purchase_month
 from orderlens.plans.marts import operations_order_mart
 from orderlens.session import checkpoint_root
 from orderlens.sources.sinks import write_by_month
-from orderlens.sources.tables import Dataset
+from orderlens.sources.tables import Dataset, MissingInputError
 
 MONTH = "purchase_month"
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -43,7 +43,7 @@ def restrict_to_orders(ds: Dataset, order_ids: DataFrame) -> Dataset:
                  "merchants", "products", "category_names"):
         try:
             df = ds.table(name)
-        except Exception:
+        except MissingInputError:
             continue
         frames[name] = df.join(keys, "order_id", "left_semi") if name in ORDER_TABLES else df
     return Dataset(frames=frames)
@@ -52,7 +52,8 @@ def restrict_to_orders(ds: Dataset, order_ids: DataFrame) -> Dataset:
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or no rows when nothing was stored yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        # Partition columns come back last; restore the declared order.
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -61,8 +62,7 @@ def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
                   partition_col: str, changed_order_ids: DataFrame | None = None) -> DataFrame:
     """Bring the stored table at ``path`` in line with ``build(ds)``, rewriting only the
     partitions of affected orders. ``build`` returns rows keyed by ``order_id`` carrying
-    ``partition_col``. Returns (inserted, removed) row sets as one DataFrame of affected
-    partition values, checkpointed."""
+    ``partition_col``. Returns the affected partition values (checkpointed)."""
     spark = ds.orders.sparkSession
     checkpoint_root(spark)
     if changed_order_ids is None:
