@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import (
     cents, exactly, mean_of, money_sum, seconds_between, share,
 )
-from orderlens.functions.timestamps import purchase_month
+from orderlens.functions.timestamps import parse_timestamp, purchase_month
+from orderlens.operators.cleaning import dedupe_reviews
 from orderlens.operators.enrich import item_enrichment
 from orderlens.plans.marts import DELIVERED, ESTIMATED, LOW_SCORE, PURCHASED, days_between
 from orderlens.sources.tables import Dataset
@@ -387,3 +388,90 @@ def buyer_order_history(review_mart: DataFrame) -> DataFrame:
         F.avg("review_score").alias("avg_review_score"),
     ).withColumn("repeat_buyer", F.col("orders") >= 2)
 
+
+
+def seller_state_delivery_performance(ds: Dataset, ops_mart: DataFrame) -> DataFrame:
+    """Per seller state over delivered orders with a delivery time: the supply-side twin of
+    the per-buyer-state report.
+
+    An order counts once in every state it shipped items from, so a multi-state order
+    appears in each of them. Items whose seller is unknown form the NULL state. Delivery
+    time, lateness and review are the order's; freight is the mean freight of the items the
+    state shipped. Rows are first reduced to one per (state, order), which spreads a hot
+    state over many tasks before the per-state step. Most orders first.
+    """
+    orders = ops_mart.where(F.col("delivered") & F.col("delivery_days").isNotNull()).select(
+        "order_id", "delivery_days", "late", "review_score", "low_review")
+    shipped = (ds.items.join(ds.merchants.select("seller_id", "seller_state"), "seller_id", "left")
+               .groupBy("seller_state", "order_id").agg(
+                   F.count(F.lit(1)).alias("n"),
+                   F.sum(cents("freight_value")).alias("freight_c")))
+    rows = shipped.join(orders, "order_id", "inner")
+    return rows.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("n").alias("items"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        share("late").alias("delay_rate"),
+        (F.sum("freight_c") / F.sum("n") / 100.0).alias("avg_item_freight"),
+        F.count("review_score").alias("reviewed_orders"),
+        F.avg(F.when(F.col("review_score").isNotNull(), F.col("low_review").cast("double")))
+        .alias("low_review_rate"),
+    ).orderBy(F.desc("orders"), F.asc_nulls_last("seller_state"))
+
+
+def review_answer_lag(reviews: DataFrame) -> DataFrame:
+    """Per review score: how long buyers took to answer the satisfaction survey.
+
+    The lag runs from ``review_creation_date`` (the survey is sent) to
+    ``review_answer_timestamp`` (the buyer answers), over distinct review rows. A review whose
+    two times do not both parse counts in ``reviews`` but not in the lag figures;
+    ``next_day_share`` is the share of answered reviews answered within 24 hours. A NULL score
+    is a group of its own, last.
+    """
+    lag = seconds_between(parse_timestamp("review_creation_date"),
+                          parse_timestamp("review_answer_timestamp"))
+    rows = dedupe_reviews(reviews).select("review_score", lag.alias("lag_s"))
+    return rows.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("lag_s").alias("answered_reviews"),
+        (F.avg("lag_s") / 86400.0).alias("avg_answer_days"),
+        (F.max("lag_s") / 86400.0).alias("max_answer_days"),
+        F.avg(F.when(F.col("lag_s").isNotNull(), (F.col("lag_s") <= 86400).cast("double")))
+        .alias("next_day_share"),
+    ).orderBy(F.asc_nulls_last("review_score"))
+
+
+def category_route_freight(ds: Dataset, review_mart: DataFrame,
+                           low_score: float = LOW_SCORE) -> DataFrame:
+    """Per English category and route: how much of the item price freight costs, same-state
+    against cross-state, with the review outcome of the orders involved.
+
+    The route compares the order's buyer state with the item's seller state (cross-state
+    when either is NULL). Over item rows with an English category: distinct orders, item
+    rows, price and freight sums, freight as a share of price, the mean order score, and the
+    share of scored orders scored at most 2. Rows are first reduced to one per (category,
+    route, order), which spreads a hot category over many tasks.
+    """
+    orders = review_mart.select("order_id", "customer_state", "review_score")
+    items = item_enrichment(ds.items, ds.products, ds.category_names, ds.merchants).where(
+        F.col("product_category_name_english").isNotNull())
+    rows = items.join(orders, "order_id", "left")
+    route = F.when(F.coalesce(F.col("customer_state") == F.col("seller_state"), F.lit(False)),
+                   "same_state").otherwise("cross_state")
+    per_order = rows.groupBy("product_category_name_english", route.alias("route_type"),
+                             "order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(cents("price")).alias("price_c"),
+        F.sum(cents("freight_value")).alias("freight_c"),
+        F.max("review_score").alias("score"),
+    )
+    return per_order.groupBy("product_category_name_english", "route_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("n").alias("items"),
+        (F.sum("price_c") / 100.0).alias("revenue"),
+        (F.sum("freight_c") / 100.0).alias("freight"),
+        F.try_divide(F.sum("freight_c").cast("double"), F.sum("price_c")).alias("freight_share"),
+        F.avg("score").alias("avg_review"),
+        F.avg(F.when(F.col("score").isNotNull(), (F.col("score") <= low_score).cast("double")))
+        .alias("low_review_rate"),
+    ).orderBy("product_category_name_english", "route_type")

@@ -148,6 +148,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_scorecard(ds, marts.operations_order_mart(ds))
 
 
+def seller_state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = _ds(spark, data_dir)
+    return reports.seller_state_delivery_performance(ds, marts.operations_order_mart(ds))
+
+
 # Reports over the base and experience marts.
 
 def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +210,15 @@ def buyer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.buyer_order_history(marts.review_order_mart(_ds(spark, data_dir)))
 
 
+def category_route_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = _ds(spark, data_dir)
+    return reports.category_route_freight(ds, marts.review_order_mart(ds))
+
+
+def review_answer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.review_answer_lag(read_table(spark, data_dir, "order_reviews"))
+
+
 # Sketches.
 
 def approx_monthly_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
