@@ -475,3 +475,55 @@ def category_route_freight(ds: Dataset, review_mart: DataFrame,
         F.avg(F.when(F.col("score").isNotNull(), (F.col("score") <= low_score).cast("double")))
         .alias("low_review_rate"),
     ).orderBy("product_category_name_english", "route_type")
+
+
+def purchase_weekday_hour(review_mart: DataFrame) -> DataFrame:
+    """Per purchase weekday (ISO, Monday = 1) and hour of day: orders, paid revenue, mean
+    review, delay rate and delivery time, in every status; for staffing and carrier cut-off
+    planning. Orders without a parsable purchase time are left out."""
+    ts = F.col(PURCHASED)
+    rows = review_mart.where(ts.isNotNull()).select(
+        (F.weekday(ts) + 1).alias("purchase_weekday"),
+        F.date_format(ts, "EEEE").alias("weekday_name"),
+        F.hour(ts).alias("purchase_hour"),
+        "payment_value", "review_score", "is_delayed", "delivery_days")
+    return rows.groupBy("purchase_weekday", "weekday_name", "purchase_hour").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(money_sum("payment_value"), F.lit(0.0)).alias("revenue"),
+        F.avg("review_score").alias("avg_review"),
+        mean_of("is_delayed").alias("delay_rate"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+    ).orderBy("purchase_weekday", "purchase_hour")
+
+
+def seller_repeat_buyers(ds: Dataset, review_mart: DataFrame) -> DataFrame:
+    """Per seller: distinct orders and persons (``customer_unique_id``) it sold to, how many
+    of them bought from it in two or more orders, and the low-review rate of its scored
+    orders.
+
+    Orders whose buyer is unknown count in ``orders`` but not among buyers. Rows are reduced
+    to one per (seller, order), then one per (seller, person), so a hot seller is spread
+    over many tasks and the per-seller step combines partial sums before its shuffle. Most
+    orders first.
+    """
+    orders = review_mart.select("order_id", "customer_unique_id", "low_review")
+    per_order = ds.items.join(orders, "order_id", "inner").groupBy(
+        "seller_id", "order_id", F.col("customer_unique_id").alias("buyer")).agg(
+        F.max("low_review").alias("low_review"))
+    per_buyer = per_order.groupBy("seller_id", "buyer").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("low_review").alias("low_n"),
+        F.count("low_review").alias("scored_n"))
+    known = F.col("buyer").isNotNull()
+    per_seller = per_buyer.groupBy("seller_id").agg(
+        F.sum("n").alias("orders"),
+        F.count_if(known).alias("buyers"),
+        F.count_if(known & (F.col("n") >= 2)).alias("repeat_buyers"),
+        F.try_divide(F.sum("low_n").cast("double"), F.sum("scored_n")).alias("low_review_rate"))
+    return per_seller.join(ds.merchants.select("seller_id", "seller_state"), "seller_id",
+                           "left").select(
+        "seller_id", "seller_state", "orders", "buyers", "repeat_buyers",
+        F.try_divide(F.col("repeat_buyers").cast("double"), F.col("buyers"))
+        .alias("repeat_buyer_share"),
+        "low_review_rate",
+    ).orderBy(F.desc("orders"), "seller_id")

@@ -219,6 +219,15 @@ def review_answer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_answer_lag(read_table(spark, data_dir, "order_reviews"))
 
 
+def purchase_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.purchase_weekday_hour(marts.review_order_mart(_ds(spark, data_dir)))
+
+
+def seller_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = _ds(spark, data_dir)
+    return reports.seller_repeat_buyers(ds, marts.review_order_mart(ds))
+
+
 # Sketches.
 
 def approx_monthly_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

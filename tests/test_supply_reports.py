@@ -54,3 +54,20 @@ def test_category_route_freight(ds):
     want = [("beauty", "cross_state", 2, 2, 80.0, 15.0, 0.1875, 2.0, 1.0),
             ("beauty", "same_state", 2, 3, 180.0, 18.0, 0.1, 3.0, 0.5)]
     assert diff_rows(got, want, ordered=True) == []
+
+
+def test_purchase_weekday_hour(ds):
+    # Every fixture order is bought on Monday 2018-01-01 at midnight.
+    got = [tuple(r) for r in reports.purchase_weekday_hour(marts.review_order_mart(ds)).collect()]
+    assert diff_rows(got, [(1, "Monday", 0, 6, 348.0, 2.625, 0.25, 12.6875)]) == []
+
+
+def test_seller_repeat_buyers(ds):
+    # u1 buys from s1 in o1, o2 and o5; s2 sells to u1 (o2) and u2 (o6, unreviewed); s9 is
+    # not a known seller.
+    got = [tuple(r) for r in reports.seller_repeat_buyers(
+        ds, marts.review_order_mart(ds)).collect()]
+    want = [("s1", "SP", 3, 1, 1, 1.0, 2 / 3),
+            ("s2", "MG", 2, 2, 0, 0.0, 1.0),
+            ("s9", None, 1, 1, 0, 0.0, 0.0)]
+    assert diff_rows(got, want, ordered=True) == []
