@@ -527,3 +527,41 @@ def seller_repeat_buyers(ds: Dataset, review_mart: DataFrame) -> DataFrame:
         .alias("repeat_buyer_share"),
         "low_review_rate",
     ).orderBy(F.desc("orders"), "seller_id")
+
+
+# Product weight bands in grams: (label, lower bound inclusive), lightest first; a product
+# without a weight falls in "unknown", listed last, and a negative weight in the lightest.
+WEIGHT_BANDS = (("under_500g", 0), ("500g_to_2kg", 500), ("2kg_to_5kg", 2000),
+                ("5kg_to_10kg", 5000), ("10kg_and_over", 10000))
+
+
+def freight_weight_profile(ds: Dataset, review_mart: DataFrame) -> DataFrame:
+    """Freight per item by product weight band and route, to tell size-driven from
+    distance-driven freight.
+
+    Over every item row: the product's weight band (``unknown`` without a weight or a known
+    product) and the route (same-state when the buyer and the item's seller share a state,
+    else cross-state). Per (band, route): items, mean weight, mean freight, freight as a share
+    of price, and mean delivery time of the items' orders. Lightest band first.
+    """
+    weight = F.col("product_weight_g")
+    band = F.when(weight.isNull(), "unknown")
+    rank = F.when(weight.isNull(), len(WEIGHT_BANDS))
+    for i, (label, lower) in reversed(list(enumerate(WEIGHT_BANDS))):
+        band, rank = band.when(weight >= lower, label), rank.when(weight >= lower, i)
+    band, rank = band.otherwise(WEIGHT_BANDS[0][0]), rank.otherwise(0)
+    orders = review_mart.select("order_id", "customer_state", "delivery_days")
+    rows = (ds.items.join(ds.products.select("product_id", "product_weight_g"), "product_id", "left")
+            .join(ds.merchants.select("seller_id", "seller_state"), "seller_id", "left")
+            .join(orders, "order_id", "left"))
+    route = F.when(F.coalesce(F.col("customer_state") == F.col("seller_state"), F.lit(False)),
+                   "same_state").otherwise("cross_state")
+    return rows.groupBy(rank.alias("band_rank"), band.alias("weight_band"),
+                        route.alias("route_type")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.avg("product_weight_g").alias("avg_weight_g"),
+        F.avg("freight_value").alias("avg_freight"),
+        F.try_divide(F.sum(cents("freight_value")).cast("double"), F.sum(cents("price")))
+        .alias("freight_share"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+    ).orderBy("band_rank", "route_type").drop("band_rank")

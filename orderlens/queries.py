@@ -228,6 +228,11 @@ def seller_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_repeat_buyers(ds, marts.review_order_mart(ds))
 
 
+def freight_weight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = _ds(spark, data_dir)
+    return reports.freight_weight_profile(ds, marts.review_order_mart(ds))
+
+
 # Sketches.
 
 def approx_monthly_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 from compare import diff_rows
-from edge import _rows, edge_dataset
+from edge import _rows, edge_dataset, edge_frames
 
 from orderlens.plans import marts, reports
 from orderlens.sources.schemas import TABLES
+from orderlens.sources.tables import Dataset
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,21 @@ def test_seller_repeat_buyers(ds):
             ("s2", "MG", 2, 2, 0, 0.0, 1.0),
             ("s9", None, 1, 1, 0, 0.0, 0.0)]
     assert diff_rows(got, want, ordered=True) == []
+
+
+def test_freight_weight_profile(spark):
+    # p1 weighs exactly 500 g (the lower bound of its band), p2 499 g and p3 has no weight;
+    # o3's only item is free, so its freight share has no price to divide by.
+    frames = edge_frames(spark)
+    products = [dict(product_id="p1", product_category_name="beleza", product_weight_g=500),
+                dict(product_id="p2", product_category_name="jogos", product_weight_g=499),
+                dict(product_id="p3", product_category_name=None, product_weight_g=None)]
+    frames["products"] = spark.createDataFrame(_rows("products", products), TABLES["products"])
+    ds = Dataset(frames=frames)
+    got = [tuple(r) for r in reports.freight_weight_profile(
+        ds, marts.review_order_mart(ds)).collect()]
+    want = [("under_500g", "same_state", 1, 499.0, 5.0, 0.25, 10.25),
+            ("500g_to_2kg", "cross_state", 2, 500.0, 7.5, 0.1875, 12.625),
+            ("500g_to_2kg", "same_state", 3, 500.0, 6.0, 0.1, 5.5),
+            ("unknown", "cross_state", 1, None, 8.0, None, 20.0)]
+    assert diff_rows(got, want, ordered=True) == []
