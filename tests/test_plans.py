@@ -20,7 +20,10 @@ def _plan(df) -> str:
 
 def test_no_python_in_plans(spark, small_dir):
     for name in MART_QUERIES + ["top_categories", "seller_scorecard", "executive_summary",
-                                "category_monthly_trend", "review_features"]:
+                                "category_monthly_trend", "review_features",
+                                "seller_state_delivery_performance", "seller_repeat_buyers",
+                                "category_route_freight", "freight_weight_profile",
+                                "review_answer_lag", "purchase_weekday_hour"]:
         plan = _plan(getattr(q, name)(spark, small_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
