@@ -565,3 +565,26 @@ def freight_weight_profile(ds: Dataset, review_mart: DataFrame) -> DataFrame:
         .alias("freight_share"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     ).orderBy("band_rank", "route_type").drop("band_rank")
+
+
+EARLY_DAYS = 7
+
+
+def delivery_estimate_accuracy(ops_mart: DataFrame, early_days: float = EARLY_DAYS) -> DataFrame:
+    """Per buyer state: how well the promised delivery date matches the delivery.
+
+    Over delivered orders with a purchase, delivery and estimate time: the mean promised and
+    actual days from purchase, the mean slack (estimate minus delivery, in days), the share
+    delivered after the estimate, and the share delivered at least ``early_days`` before it,
+    which marks estimates padded far beyond need. Most orders first.
+    """
+    rows = ops_mart.where(F.col("delivered") & F.col("delivery_days").isNotNull()
+                          & F.col("promised_days").isNotNull())
+    return rows.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("promised_days").alias("avg_promised_days"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        F.avg(-F.col("delay_days")).alias("avg_slack_days"),
+        share(F.col("delay_days") > 0).alias("late_rate"),
+        share(F.col("delay_days") <= -early_days).alias("early_share"),
+    ).orderBy(F.desc("orders"), F.asc_nulls_last("customer_state"))

@@ -153,6 +153,10 @@ def seller_state_delivery_performance(spark: SparkSession, data_dir: str) -> Dat
     return reports.seller_state_delivery_performance(ds, marts.operations_order_mart(ds))
 
 
+def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delivery_estimate_accuracy(marts.operations_order_mart(_ds(spark, data_dir)))
+
+
 # Reports over the base and experience marts.
 
 def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_freight_weight_profile(spark):
             ("500g_to_2kg", "same_state", 3, 500.0, 6.0, 0.1, 5.5),
             ("unknown", "cross_state", 1, None, 8.0, None, 20.0)]
     assert diff_rows(got, want, ordered=True) == []
+
+
+def test_delivery_estimate_accuracy(ds):
+    # o3 arrives exactly on its estimate (not late); o1 arrives 4.5 days and o6 5 days early;
+    # o5 has no delivery time.
+    ops = marts.operations_order_mart(ds)
+    got = [tuple(r) for r in reports.delivery_estimate_accuracy(ops).collect()]
+    assert diff_rows(got, [("RJ", 2, 20.0, 17.5, 2.5, 0.0, 0.0),
+                           ("SP", 2, 10.0, 7.875, 2.125, 0.5, 0.0)], ordered=True) == []
+    got = [tuple(r) for r in reports.delivery_estimate_accuracy(ops, early_days=4.5).collect()]
+    assert [r[-1] for r in got] == [0.5, 0.5]
