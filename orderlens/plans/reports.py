@@ -588,3 +588,26 @@ def delivery_estimate_accuracy(ops_mart: DataFrame, early_days: float = EARLY_DA
         share(F.col("delay_days") > 0).alias("late_rate"),
         share(F.col("delay_days") <= -early_days).alias("early_share"),
     ).orderBy(F.desc("orders"), F.asc_nulls_last("customer_state"))
+
+
+def fulfilment_stage_times(ops_mart: DataFrame) -> DataFrame:
+    """Per dominant seller state: where delivery time goes, stage by stage.
+
+    Over delivered orders with all four of purchase, approval, carrier hand-off and delivery
+    times: mean days from purchase to approval, approval to hand-off (seller handling),
+    hand-off to delivery (carrier transit) and purchase to delivery, and the late share.
+    Stages can be negative when the stored times are out of order; they are kept as they
+    are. Most orders first.
+    """
+    approved, carrier = "order_approved_at", "order_delivered_carrier_date"
+    stamps = (PURCHASED, approved, carrier, DELIVERED)
+    rows = ops_mart.where(F.col("delivered") & reduce(
+        lambda a, b: a & b, [F.col(c).isNotNull() for c in stamps]))
+    return rows.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(days_between(PURCHASED, approved)).alias("avg_approval_days"),
+        F.avg(days_between(approved, carrier)).alias("avg_handling_days"),
+        F.avg(days_between(carrier, DELIVERED)).alias("avg_transit_days"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        share("late").alias("late_rate"),
+    ).orderBy(F.desc("orders"), F.asc_nulls_last("seller_state"))

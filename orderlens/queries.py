@@ -157,6 +157,10 @@ def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delivery_estimate_accuracy(marts.operations_order_mart(_ds(spark, data_dir)))
 
 
+def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fulfilment_stage_times(marts.operations_order_mart(_ds(spark, data_dir)))
+
+
 # Reports over the base and experience marts.
 
 def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,27 @@ def test_delivery_estimate_accuracy(ds):
                            ("SP", 2, 10.0, 7.875, 2.125, 0.5, 0.0)], ordered=True) == []
     got = [tuple(r) for r in reports.delivery_estimate_accuracy(ops, early_days=4.5).collect()]
     assert [r[-1] for r in got] == [0.5, 0.5]
+
+
+def test_fulfilment_stage_times(spark):
+    # o2 is handed to the carrier six hours before its approval time, a negative stage kept as
+    # stored; o6 has no hand-off time and drops out, like every order without stage times.
+    from pyspark.sql import functions as F
+
+    def by_order(values: dict):
+        expr = F.lit(None).cast("string")
+        for order_id, text in values.items():
+            expr = F.when(F.col("order_id") == order_id, text).otherwise(expr)
+        return expr
+
+    frames = edge_frames(spark)
+    frames["shop_orders"] = frames["shop_orders"].withColumn(
+        "order_approved_at", by_order({"o1": "2018-01-01 12:00:00", "o2": "2018-01-02 00:00:00",
+                                       "o6": "2018-01-01 06:00:00"})).withColumn(
+        "order_delivered_carrier_date", by_order({"o1": "2018-01-03 00:00:00",
+                                                  "o2": "2018-01-01 18:00:00"}))
+    ds = Dataset(frames=frames)
+    got = [tuple(r) for r in reports.fulfilment_stage_times(
+        marts.operations_order_mart(ds)).collect()]
+    assert diff_rows(got, [("MG", 1, 1.0, -0.25, 9.5, 10.25, 1.0),
+                           ("SP", 1, 0.5, 1.5, 3.5, 5.5, 0.0)], ordered=True) == []
