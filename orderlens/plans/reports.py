@@ -611,3 +611,25 @@ def fulfilment_stage_times(ops_mart: DataFrame) -> DataFrame:
         F.avg("delivery_days").alias("avg_delivery_days"),
         share("late").alias("late_rate"),
     ).orderBy(F.desc("orders"), F.asc_nulls_last("seller_state"))
+
+
+def seller_shipping_limit_breaches(ds: Dataset, ops_mart: DataFrame) -> DataFrame:
+    """Per seller: how often items reach the carrier after their shipping limit.
+
+    Over item rows whose shipping limit and order hand-off time both parse: items, items
+    handed over strictly after the limit, the breach rate, and the mean hours past the
+    limit among breaches. Item counts add up per seller, so a hot seller is combined
+    map-side before its shuffle. Most breaches first.
+    """
+    carrier = ops_mart.select("order_id", "order_delivered_carrier_date")
+    rows = ds.items.join(carrier, "order_id", "inner").select(
+        "seller_id", parse_timestamp("shipping_limit_date").alias("limit_at"),
+        "order_delivered_carrier_date").where(
+        F.col("limit_at").isNotNull() & F.col("order_delivered_carrier_date").isNotNull())
+    past = seconds_between("limit_at", "order_delivered_carrier_date")
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(past > 0).alias("breaches"),
+        share(past > 0).alias("breach_rate"),
+        (F.avg(F.when(past > 0, past)) / 3600.0).alias("avg_breach_hours"),
+    ).orderBy(F.desc("breaches"), "seller_id")

@@ -161,6 +161,11 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fulfilment_stage_times(marts.operations_order_mart(_ds(spark, data_dir)))
 
 
+def seller_shipping_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    ds = _ds(spark, data_dir)
+    return reports.seller_shipping_limit_breaches(ds, marts.operations_order_mart(ds))
+
+
 # Reports over the base and experience marts.
 
 def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:

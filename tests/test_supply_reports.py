@@ -103,9 +103,9 @@ def test_delivery_estimate_accuracy(ds):
     assert [r[-1] for r in got] == [0.5, 0.5]
 
 
-def test_fulfilment_stage_times(spark):
-    # o2 is handed to the carrier six hours before its approval time, a negative stage kept as
-    # stored; o6 has no hand-off time and drops out, like every order without stage times.
+def _staged_dataset(spark) -> Dataset:
+    """The fixture with approval and carrier hand-off times for o1, o2 and o6; every item's
+    shipping limit is 2018-01-02 00:00:00."""
     from pyspark.sql import functions as F
 
     def by_order(values: dict):
@@ -120,8 +120,24 @@ def test_fulfilment_stage_times(spark):
                                        "o6": "2018-01-01 06:00:00"})).withColumn(
         "order_delivered_carrier_date", by_order({"o1": "2018-01-03 00:00:00",
                                                   "o2": "2018-01-01 18:00:00"}))
-    ds = Dataset(frames=frames)
+    return Dataset(frames=frames)
+
+
+def test_fulfilment_stage_times(spark):
+    # o2 is handed to the carrier six hours before its approval time, a negative stage kept as
+    # stored; o6 has no hand-off time and drops out, like every order without stage times.
+    ds = _staged_dataset(spark)
     got = [tuple(r) for r in reports.fulfilment_stage_times(
         marts.operations_order_mart(ds)).collect()]
     assert diff_rows(got, [("MG", 1, 1.0, -0.25, 9.5, 10.25, 1.0),
                            ("SP", 1, 0.5, 1.5, 3.5, 5.5, 0.0)], ordered=True) == []
+
+
+def test_seller_shipping_limit_breaches(spark):
+    # o1 reaches the carrier a day after its item's limit; o2's two items (s1, s2) reach it
+    # before theirs. Orders without a hand-off time drop out.
+    ds = _staged_dataset(spark)
+    got = [tuple(r) for r in reports.seller_shipping_limit_breaches(
+        ds, marts.operations_order_mart(ds)).collect()]
+    assert diff_rows(got, [("s1", 2, 1, 0.5, 24.0), ("s2", 1, 0, 0.0, None)],
+                     ordered=True) == []
