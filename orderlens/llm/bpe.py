@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: Control characters that str.split takes for white space and the tokenizer doesn't.
 ODD_SPACE = regex.compile(r"[\x1c-\x1f]").search
 #: Entries of a worker's tables of results, which only save time, and the longest key kept.
-TABLE_ENTRIES = 300_000
+TABLE_ENTRIES = 120_000
 LONGEST_KEPT = 80
 
 
@@ -110,7 +110,7 @@ class MergeAutomaton:
         """The transition table, filled as arcs are first used."""
         known = self.table.get((state, token))
         if known is None:
-            if len(self.table) >= 4 * TABLE_ENTRIES:
+            if len(self.table) >= 2 * TABLE_ENTRIES:
                 self.table.clear()
             known = self.table[state, token] = self._arc(state, token, len(self.labels) * 2)
         return known

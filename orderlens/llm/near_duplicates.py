@@ -30,7 +30,7 @@ HASHES = BANDS * ROWS
 #: How far an estimate may lie below the threshold: five standard deviations at 0.8.
 MARGIN = 0.15
 PIVOTS = 3
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.random.default_rng(20).integers(1, 2**31, HASHES, dtype=np.int64) * 2 + 1

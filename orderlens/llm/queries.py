@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, chat, decontamination, line_dedup, near_duplicates, quality
+from orderlens.llm import (
+    bpe, chat, decontamination, html_text, line_dedup, near_duplicates, passages, quality,
+    substring_dedup, token_counts)
+from orderlens.llm.labelled_pages import labelled_pages
 from orderlens.llm.storage import share_library
 
 
@@ -70,3 +73,31 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    done = substring_dedup.drop_repeated_strings(read(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
+    return done.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, by a model trained on the labelled pages."""
+    model = html_text.fit(labelled_pages())
+    found = html_text.extract_main_text(read(spark, folder, "pages"), model, text_col="main_text")
+    return found.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read(spark, folder, "documents"), token_counts.pieces_by_rank(model))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that stand in several places, with the first of each and what is removed."""
+    return passages.repeated_passages(read(spark, folder, "documents"))
