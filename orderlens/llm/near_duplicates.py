@@ -29,7 +29,7 @@ BANDS, ROWS = 40, 6  # two documents of similarity 0.8 share no band with a chan
 HASHES = BANDS * ROWS
 #: How far an estimate may lie below the threshold: five standard deviations at 0.8.
 MARGIN = 0.15
-PIVOTS = 3
+PIVOTS = 4  # drawn from each band's group; a document is confirmed with its nearest three
 WORDS_KEPT = 250_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -171,10 +171,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 .where(F.col("estimate") >= percent / 100 - MARGIN))
 
     # First each document against the pivots of its bands that look most like it.
-    pivots = members.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("b"))
+    pivots = members.groupBy("band").agg(*[F.min_by("id", F.xxhash64("id", "band", F.lit(i))).alias(f"p{i}")
+                                           for i in range(PIVOTS)])
+    pivots = pivots.select("band", F.explode(F.array_distinct(F.array(
+        *[f"p{i}" for i in range(PIVOTS)]))).alias("b"))
     pairs = members.join(pivots, "band").where("id <> b").select(F.col("id").alias("a"), "b")
     best = promising(pairs.distinct()).groupBy("a").agg(F.slice(F.sort_array(
-        F.collect_list(F.struct("estimate", "b")), asc=False), 1, PIVOTS).alias("best"))
+        F.collect_list(F.struct("estimate", "b")), asc=False), 1, 3).alias("best"))
     links = stored(linked(best.select("a", F.explode("best.b").alias("b"))), "pivot-links")
     labels = stored(components(links, "a", "b"), "labels")
 

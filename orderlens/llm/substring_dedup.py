@@ -23,10 +23,10 @@ from orderlens.llm.storage import stored
 from orderlens.llm.suffixes import HashedText, equal_prefixes, leading_bytes
 
 LENGTH, SHORT = 50, 18
-SLICE_BYTES = 2_000_000  # of documents cut at once
-BUCKET_BYTES = 2_000_000  # of segments, on average
+SLICE_BYTES = 3_000_000  # of documents cut at once
+BUCKET_BYTES = 8_000_000  # of segments, on average
 
-_SEGMENTS = "bucket long, ids binary, starts binary, sizes binary, text binary, count long, bytes long"
+_SEGMENTS = "bucket long, ids binary, starts binary, sizes binary, keys binary, text binary, count long, bytes long"
 _SPANS = "id long, start int, stop int"
 _U = np.uint64
 
@@ -114,35 +114,53 @@ def _cut_documents(buckets: int):
             doc = np.repeat(np.arange(len(order), dtype=np.int32), lengths)
             starts, sizes, keys = cut(text, doc)
             owner = doc[starts]
-            whole = HashedText(text).hashes(starts, sizes) + sizes.astype(np.uint64) * _U(0xC2B2AE3D27D4EB4F)
-            _, first, same = np.unique(whole, return_index=True, return_inverse=True)
-            source = first[same]  # of equal segments that of the smallest id comes first
-            again = np.flatnonzero(names[owner[source]] < names[owner])
-            raw = text.data
-            proven = [raw[a:a + n] == raw[b:b + n] for a, b, n in
-                      zip(starts[again].tolist(), starts[source[again]].tolist(), sizes[again].tolist())]
-            again = again[np.array(proven, bool)]
+            again = earlier_copies(names[owner], text, starts, sizes)
             at = starts[again] - begins[owner[again]]
             spans = merged_spans(names[owner[again]], at, at + sizes[again])
             yield _row(int(keys[0] % _U(buckets)) if len(keys) else 0, spans[0], spans[1],
-                       spans[2] - spans[1], None)
+                       spans[2] - spans[1], keys[:0], None)
             left = np.ones(len(starts), bool)
             left[again] = False
-            starts, sizes, owner = starts[left], sizes[left], owner[left]
-            bucket = (keys[left] % _U(buckets)).astype(np.int64)
+            starts, sizes, owner, keys = starts[left], sizes[left], owner[left], keys[left]
+            bucket = (keys % _U(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
                     yield _row(int(bucket[part[0]]), names[owner[part]], starts[part] - begins[owner[part]],
-                               sizes[part], gather(text, starts[part], sizes[part]))
+                               sizes[part], keys[part], gather(text, starts[part], sizes[part]))
     return deal
 
 
-def _row(bucket: int, ids, starts, sizes, text) -> pa.RecordBatch:
-    """Segments of a bucket, or without ``text`` spans that are settled already."""
-    data = [bucket, pack(ids.astype(np.int64)), pack(starts.astype(np.int32)), pack(sizes.astype(np.int32)),
+def earlier_copies(ids: np.ndarray, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of the segments of ``text`` that a segment of a smaller id equals, by hash and then
+    by their bytes."""
+    whole = HashedText(text).hashes(starts, sizes) + sizes.astype(np.uint64) * _U(0xC2B2AE3D27D4EB4F)
+    order = np.lexsort([ids, whole])
+    new = np.diff(whole[order], prepend=whole[order[:1]] + _U(1)) != 0
+    source = np.empty(len(ids), np.int64)
+    source[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    again, raw = np.flatnonzero(ids[source] < ids), text.data
+    same = [raw[a:a + n] == raw[b:b + n] for a, b, n in
+            zip(starts[again].tolist(), starts[source[again]].tolist(), sizes[again].tolist())]
+    return again[np.array(same, bool)]
+
+
+def shared_keys(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Indices of the segments whose key another id has too; no other can repeat."""
+    order = np.lexsort([ids, keys])
+    new = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    sizes = np.diff(np.append(new, len(order)))
+    several = ids[order[new]] != ids[order[new + sizes - 1]]
+    return np.sort(order[np.repeat(several, sizes)])
+
+
+def _row(bucket: int, ids, starts, sizes, keys, text) -> pa.RecordBatch:
+    """Segments of a bucket, or without ``text`` spans that are settled already. Of the keys,
+    three bytes that the bucket number does not fix."""
+    keys = (keys >> _U(40)).astype(np.uint32).view(np.uint8).reshape(-1, 4)[:, :3]
+    data = [bucket, pack(ids.astype(np.int64)), pack(starts.astype(np.int32)), pack(sizes.astype(np.int32)), pack(keys),
             None if text is None else pack(text), len(ids), 0 if text is None else len(text)]
-    kinds = [pa.int64(), *[pa.binary()] * 4, pa.int64(), pa.int64()]
+    kinds = [pa.int64(), *[pa.binary()] * 5, pa.int64(), pa.int64()]
     return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(data, kinds)],
                                       names=[c.split()[0] for c in _SEGMENTS.split(", ")])
 
@@ -156,10 +174,17 @@ def _search_bucket(table: pa.Table) -> pa.Table:
         if row["text"] is None:
             done.append((one[0], one[1], one[1] + one[2]))
         else:
-            parts.append((*one, unpack(row["text"], np.uint8, row["bytes"])))
+            parts.append((*one, unpack(row["keys"], np.uint8, 3 * row["count"]).reshape(-1, 3),
+                          unpack(row["text"], np.uint8, row["bytes"])))
     if parts:
-        ids, at, sizes, text = (np.concatenate(x) for x in zip(*parts))
-        done.append(repeated_spans(ids, at, sizes.astype(np.int64), text))
+        ids, at, sizes, keys, text = (np.concatenate(x) for x in zip(*parts))
+        sizes = sizes.astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        left = shared_keys(keys.astype(np.int64) @ np.array([1, 1 << 8, 1 << 16]), ids)
+        copies = left[earlier_copies(ids[left], text, starts[left], sizes[left])]
+        done.append((ids[copies], at[copies], at[copies] + sizes[copies]))
+        left = np.setdiff1d(left, copies, assume_unique=True)
+        done.append(repeated_spans(ids[left], at[left], sizes[left], gather(text, starts[left], sizes[left])))
     spans = merged_spans(*[np.concatenate(x) for x in zip(*done)])
     return pa.table({"id": spans[0], "start": spans[1].astype(np.int32), "stop": spans[2].astype(np.int32)})
 
