@@ -50,8 +50,8 @@ def item_facts(items: DataFrame) -> DataFrame:
     aggs = [
         F.count("order_item_id").alias("items_count"),
         F.count(F.lit(1)).alias("item_rows"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("seller_id").alias("sellers_count"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("unique_products"),
+        F.size(F.collect_set("seller_id")).cast("bigint").alias("sellers_count"),
         (F.sum(cents("price")) / 100.0).alias("revenue"),
         (F.sum(cents("freight_value")) / 100.0).alias("freight"),
     ]

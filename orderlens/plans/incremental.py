@@ -12,8 +12,8 @@ Changed orders come either from the caller (the order ids seen in newly arrived
 streaming jobs supply them) or, without that, from comparing a full recomputation with the
 stored rows.
 
-Known limit: a partition whose orders are all deleted keeps its old folder, since a dynamic
-partition overwrite only replaces partitions it writes rows to.
+A partition that loses its last order is replaced by one row without an order id, since an
+overwrite leaves folders alone to which it writes nothing; readers skip such rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions.timestamps import purchase_month
@@ -53,7 +54,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The stored table at ``path``, or no rows when nothing was stored yet."""
     try:
         # Partition columns come back last; restore the declared order.
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).parquet(path).select(*schema.names).where(
+            "order_id IS NOT NULL")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -84,7 +86,11 @@ def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
     in_parts = stored.join(parts, stored[partition_col].eqNullSafe(parts[partition_col]),
                            "left_semi")
     rewrite = in_parts.join(affected, "order_id", "left_anti").unionByName(inserted)
-    write_by_month(rewrite.checkpoint(eager=True), path, partition_col)
+    rewrite = rewrite.checkpoint(eager=True)
+    emptied = parts.subtract(rewrite.select(partition_col)).select(*[
+        F.col(f.name) if f.name == partition_col else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in rewrite.schema.fields])
+    write_by_month(rewrite.unionByName(emptied), path, partition_col)
     return parts
 
 

@@ -69,12 +69,17 @@ def experience_model_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return _manifest(spark, rows)
 
 
-def register_raw_tables(spark: SparkSession, data_dir: str) -> Dataset:
-    """Register the eight raw tables as temporary views named after the tables."""
-    ds = load_dataset(spark, data_dir).validate()
-    for name in TABLES:
+#: The tables that the mart views read.
+VIEW_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews", "buyers")
+
+
+def register_raw_tables(spark: SparkSession, data_dir: str,
+                        names: tuple[str, ...] = VIEW_TABLES) -> Dataset:
+    """Register raw tables as temporary views named after the tables."""
+    ds = load_dataset(spark, data_dir)
+    for name in names:
         ds.table(name).createOrReplaceTempView(name)
-    return dataset_from_frames({name: spark.table(name) for name in TABLES})
+    return dataset_from_frames({name: spark.table(name) for name in names})
 
 
 def sql_views_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ def is_delayed() -> Column:
                   false_if_null(delay_days() > 0).cast("int"))
 
 
+#: Columns that a mart built with ``buyers=False`` lacks. The buyer table is as large as the order
+#: table, so reports that need none of them skip the join.
+BUYER_COLUMNS = ("customer_unique_id", "customer_zip_code_prefix", "customer_city",
+                 "customer_state", "cross_state")
+
+
 def order_delivery_timing(orders: DataFrame) -> DataFrame:
     """Per-order durations in fractional days and strict lateness, from timestamps alone.
 
@@ -69,11 +75,18 @@ def order_delivery_timing(orders: DataFrame) -> DataFrame:
     )
 
 
-def _orders_with_buyers(ds: Dataset, *buyer_cols: str) -> DataFrame:
+def _orders_with_buyers(ds: Dataset, buyers: bool, *buyer_cols: str) -> DataFrame:
     """Parsed orders with the named buyer columns; buyer ids are unique, so rows stay one
-    per order."""
-    buyers = ds.buyers.select("customer_id", *buyer_cols)
-    return parse_order_timestamps(ds.orders).join(buyers, "customer_id", "left")
+    per order. Without ``buyers`` the columns are placeholders, and ``_finish`` drops them."""
+    orders = parse_order_timestamps(ds.orders)
+    if not buyers:
+        return orders.withColumns({c: F.lit(None).cast("string") for c in buyer_cols})
+    return orders.join(ds.buyers.select("customer_id", *buyer_cols), "customer_id", "left")
+
+
+def _finish(mart: DataFrame, buyers: bool) -> DataFrame:
+    """The mart, less what only the buyer table can tell when that was not joined."""
+    return mart if buyers else mart.drop(*BUYER_COLUMNS)
 
 
 def _join_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
@@ -83,25 +96,26 @@ def _join_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
     return out
 
 
-def base_order_mart(ds: Dataset) -> DataFrame:
+def base_order_mart(ds: Dataset, buyers: bool = True) -> DataFrame:
     """Order lifecycle, buyer identity and state, and raw rollups.
 
     Rollups count every stored child row; sums are NULL when all values are; an order
     without child rows has NULL in that group's columns.
     """
     mart = _join_rollups(
-        _orders_with_buyers(ds, "customer_unique_id", "customer_state"),
+        _orders_with_buyers(ds, buyers, "customer_unique_id", "customer_state"),
         item_facts(ds.items), payment_facts(ds.payments), review_facts(ds.reviews))
-    return mart.select(
+    return _finish(mart.select(
         "order_id", "customer_id", "customer_unique_id", "customer_state", "order_status",
         PURCHASED, DELIVERED, ESTIMATED,
         F.col("item_rows").alias("items_count"), "unique_products", "sellers_count",
         "revenue", "freight", "payment_value", "payment_installments", "review_score",
         F.col("review_rows").alias("review_count"),
-    )
+    ), buyers)
 
 
-def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS) -> DataFrame:
+def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS,
+                          buyers: bool = True) -> DataFrame:
     """Delivery-experience mart with dates, durations, nullable flags and a segment.
 
     ``delayed_flag`` is NULL without a delivery time, 1 when late, else 0 (also 0 without an
@@ -111,12 +125,12 @@ def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS)
     ``fast_or_expected``; orders without a delivery time fall in the last.
     """
     mart = _join_rollups(
-        _orders_with_buyers(ds, "customer_state", "customer_city"),
+        _orders_with_buyers(ds, buyers, "customer_state", "customer_city"),
         item_facts(ds.items), payment_facts(ds.payments, sep=","), review_facts(ds.reviews))
     segment = (F.when(delay_days() > 0, "late")
                .when(delivery_days() > slow_after_days, "slow_on_time")
                .otherwise("fast_or_expected"))
-    return mart.select(
+    return _finish(mart.select(
         "order_id", "customer_id", "customer_state", "customer_city", "order_status",
         F.to_date(PURCHASED).alias("purchase_date"),
         F.to_date(DELIVERED).alias("delivered_date"),
@@ -136,10 +150,11 @@ def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS)
         "review_score",
         "low_review_flag",
         segment.alias("delivery_experience_segment"),
-    )
+    ), buyers)
 
 
-def operations_order_mart(ds: Dataset, low_score: float = LOW_SCORE) -> DataFrame:
+def operations_order_mart(ds: Dataset, low_score: float = LOW_SCORE,
+                          buyers: bool = True) -> DataFrame:
     """Operations mart with dominant values, durations, two-valued flags and GMV.
 
     Item and payment sums are 0 when all values are NULL; orders without child rows get
@@ -151,12 +166,12 @@ def operations_order_mart(ds: Dataset, low_score: float = LOW_SCORE) -> DataFram
     items = ds.items.join(ds.merchants.select("seller_id", "seller_state"), "seller_id", "left")
     categories = item_enrichment(ds.items, ds.products, ds.category_names)
     mart = _join_rollups(
-        _orders_with_buyers(ds, "customer_state"),
+        _orders_with_buyers(ds, buyers, "customer_state"),
         item_facts(items), category_facts(categories),
         payment_facts(ds.payments), review_facts(ds.reviews))
     has_items = F.col("items_count").isNotNull()
     has_payments = F.col("payment_rows").isNotNull()
-    return mart.select(
+    return _finish(mart.select(
         "order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
         "customer_state",
         F.when(has_items, F.coalesce("revenue", F.lit(0.0))).alias("price"),
@@ -175,10 +190,11 @@ def operations_order_mart(ds: Dataset, low_score: float = LOW_SCORE) -> DataFram
         .alias("cross_state"),
         (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("freight", F.lit(0.0))).alias("gmv"),
         exactly("order_status", "delivered").alias("delivered"),
-    )
+    ), buyers)
 
 
-def review_order_mart(ds: Dataset, low_score: float = LOW_SCORE) -> DataFrame:
+def review_order_mart(ds: Dataset, low_score: float = LOW_SCORE,
+                      buyers: bool = True) -> DataFrame:
     """Every order and buyer column with rollups, comment presence and nullable flags.
 
     Item and payment sums are 0 when all values are NULL; orders without child rows get
@@ -186,11 +202,11 @@ def review_order_mart(ds: Dataset, low_score: float = LOW_SCORE) -> DataFrame:
     ``low_review``: NULL without a score, else 1 when at most ``low_score``, else 0.
     """
     mart = _join_rollups(
-        _orders_with_buyers(ds, "customer_unique_id", "customer_zip_code_prefix",
+        _orders_with_buyers(ds, buyers, "customer_unique_id", "customer_zip_code_prefix",
                             "customer_city", "customer_state"),
         item_facts(ds.items), payment_facts(ds.payments, sep="|"), review_facts(ds.reviews))
     has_items = F.col("items_count").isNotNull()
-    return mart.select(
+    return _finish(mart.select(
         "order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
         "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state",
         "items_count", "unique_products", "sellers_count",
@@ -205,4 +221,4 @@ def review_order_mart(ds: Dataset, low_score: float = LOW_SCORE) -> DataFrame:
         is_delayed().alias("is_delayed"),
         F.when(F.col("review_score").isNotNull(),
                (F.col("review_score") <= low_score).cast("int")).alias("low_review"),
-    )
+    ), buyers)

@@ -124,7 +124,7 @@ def review_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports over the operations mart.
 
 def delay_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delay_review_impact(marts.operations_order_mart(_ds(spark, data_dir)))
+    return reports.delay_review_impact(marts.operations_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +132,11 @@ def route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_hotspots(marts.operations_order_mart(_ds(spark, data_dir)))
+    return reports.category_hotspots(marts.operations_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def seller_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.seller_complexity(marts.operations_order_mart(_ds(spark, data_dir)))
+    return reports.seller_complexity(marts.operations_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def state_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +145,12 @@ def state_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.seller_scorecard(ds, marts.operations_order_mart(ds))
+    return reports.seller_scorecard(ds, marts.operations_order_mart(ds, buyers=False))
 
 
 def seller_state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.seller_state_delivery_performance(ds, marts.operations_order_mart(ds))
+    return reports.seller_state_delivery_performance(ds, marts.operations_order_mart(ds, buyers=False))
 
 
 def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +158,12 @@ def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fulfilment_stage_times(marts.operations_order_mart(_ds(spark, data_dir)))
+    return reports.fulfilment_stage_times(marts.operations_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def seller_shipping_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.seller_shipping_limit_breaches(ds, marts.operations_order_mart(ds))
+    return reports.seller_shipping_limit_breaches(ds, marts.operations_order_mart(ds, buyers=False))
 
 
 # Reports over the base and experience marts.
@@ -173,27 +173,27 @@ def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_risk_profile(marts.base_order_mart(_ds(spark, data_dir)))
+    return reports.review_risk_profile(marts.base_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def delivery_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delivery_segment_summary(marts.experience_order_mart(_ds(spark, data_dir)))
+    return reports.delivery_segment_summary(marts.experience_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 # Reports over the review mart and the raw tables.
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.executive_summary(ds, marts.review_order_mart(ds))
+    return reports.executive_summary(ds, marts.review_order_mart(ds, buyers=False))
 
 
 def executive_summary_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.executive_summary_extended(ds, marts.review_order_mart(ds))
+    return reports.executive_summary_extended(ds, marts.review_order_mart(ds, buyers=False))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_trend(marts.review_order_mart(_ds(spark, data_dir)))
+    return reports.monthly_trend(marts.review_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.top_categories(ds, marts.review_order_mart(ds))
+    return reports.top_categories(ds, marts.review_order_mart(ds, buyers=False))
 
 
 def item_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def item_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _ds(spark, data_dir)
-    return reports.category_monthly_trend(ds, marts.review_order_mart(ds))
+    return reports.category_monthly_trend(ds, marts.review_order_mart(ds, buyers=False))
 
 
 def buyer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def review_answer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.purchase_weekday_hour(marts.review_order_mart(_ds(spark, data_dir)))
+    return reports.purchase_weekday_hour(marts.review_order_mart(_ds(spark, data_dir), buyers=False))
 
 
 def seller_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def work_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     The same job name maps to the same folder within one checkpoint root, so reruns replace
     earlier outputs; ``fresh`` adds a unique suffix for scratch state of one run.
     """
-    root = checkpoint_root(spark).rstrip("/")
-    # The checkpoint dir set through SparkContext gains a random subfolder; keep outputs
-    # beside it rather than inside it.
+    # Spark adds a random subfolder to the checkpoint folder of each session; outputs lie
+    # beside it, so that a later session finds and replaces them.
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
     name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
     return f"{root}/orderlens/{name}"
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
 from orderlens.sources.schemas import TABLES
 
@@ -18,7 +18,7 @@ def bind_columns(df: DataFrame, name: str, schema: StructType | None = None) ->
     """Select the declared columns of table ``name`` by name and cast them to declared types.
 
     Extra columns and another column order change nothing; a missing column is an error
-    naming the table and the column.
+    naming the table and the column. Numbers that are not finite become NULL.
     """
     schema = schema or TABLES[name]
     present = {c.lower(): c for c in df.columns}
@@ -26,11 +26,18 @@ def bind_columns(df: DataFrame, name: str, schema: StructType | None = None) ->
     if missing:
         raise MissingInputError(f"table {name} lacks column(s): {', '.join(missing)}")
     return df.select(*[
-        F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name)
+        _finite(F.col(f"`{present[f.name.lower()]}`").cast(f.dataType), f.dataType).alias(f.name)
         for f in schema.fields
     ])
 
 
+def _finite(value: Column, kind: DataType) -> Column:
+    """``value`` with NaN and infinite numbers as NULL."""
+    if not isinstance(kind, (DoubleType, FloatType)):
+        return value
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared columns.
 

@@ -10,10 +10,7 @@ import os
 import pytest
 
 from orderlens.session import build_session
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLE_NAMES = ["shop_orders", "order_items", "order_payments", "order_reviews", "buyers",
-               "merchants", "products", "category_names"]
+from table_folders import DATA_ROOT
 
 
 @pytest.fixture(scope="session")
@@ -36,9 +33,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(DATA_ROOT, "sf0.01")
-
-
-def odd_dir() -> str | None:
-    """The small table set with NULLs, repeated rows and repeated keys, when present."""
-    path = os.path.join(DATA_ROOT, "odd")
-    return path if os.path.isdir(path) else None

@@ -58,3 +58,18 @@ def test_refresh_with_changed_ids(spark, small_dir, tmp_path):
         .unionByName(current.reviews.select("order_id"))
     got = _rows(incremental.upsert_operations_mart(current, path, changed))
     assert diff_rows(got, _rows(incremental.mart_with_month(current))) == []
+
+
+def test_a_month_may_lose_its_last_order(spark, small_dir, tmp_path):
+    """Deleted orders go although nothing is left to write to their month; a corrected purchase
+    time does not leave the order in its old month."""
+    path = str(tmp_path / "mart")
+    current = load_dataset(spark, small_dir)
+    incremental.build_stored_mart(current, path)
+    frames = {name: current.table(name) for name in TABLES}
+    month = F.substring(F.trim("order_purchase_timestamp"), 1, 7)
+    frames["shop_orders"] = current.orders.where(month != MONTH)
+    without = Dataset(frames=frames)
+    got = _rows(incremental.upsert_operations_mart(without, path))
+    assert diff_rows(got, _rows(incremental.mart_with_month(without))) == []
+    assert incremental.upsert_operations_mart(current, path).count() == current.orders.count()

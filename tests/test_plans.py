@@ -78,3 +78,10 @@ def test_mart_money_equals_item_money(spark, small_dir):
     items = ds.items.join(ds.orders.select("order_id"), "order_id", "left_semi").agg(
         F.sum("price"), F.sum("freight_value")).first()
     assert abs(mart[0] - items[0]) < 1e-6 and abs(mart[1] - items[1]) < 1e-6
+
+
+def test_reports_without_buyer_columns_do_not_read_buyers(spark, small_dir):
+    for query in (q.delay_review_impact, q.monthly_trend, q.seller_shipping_limit_breaches):
+        plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "customer_city" not in plan and "customer_zip_code_prefix" not in plan
+        assert not any(f.endswith("buyers.parquet") for f in query(spark, small_dir).inputFiles())
