@@ -114,9 +114,11 @@ class PassageIndex:
             for number in {text, max(0, text - 1), min(len(plain) - 1, text + 1)}:
                 begin = max(low - budget, int(starts[number]))
                 end = min(high + len(passage) + budget, int(starts[number + 1]) - 1)
-                if end - begin < len(passage) - budget or best.get((number, item), (1,))[0] == 0:
+                band = high + budget + 1 - begin  # not positive if none of it lies in this text
+                if band <= 0 or end - begin < len(passage) - budget or best.get(
+                        (number, item), (1,))[0] == 0:
                     continue
-                edits = edit_distance(passage, joined[begin:end], high + budget + 1 - begin, budget)
+                edits = edit_distance(passage, joined[begin:end], band, budget)
                 if edits <= budget:
                     found = edits, begin - int(starts[number])
                     best[number, item] = min(found, best.get((number, item), found))

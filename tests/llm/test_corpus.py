@@ -166,6 +166,15 @@ def test_benchmark_passages_survive_few_edits(spark, docs, nothing):
     assert decontamination.contaminations(whole, benchmark.where("false")).count() == 0
 
 
+def test_a_passage_cut_off_by_the_end_of_a_text():
+    rng = random.Random(2)
+    passage, index_texts = words(rng, 40), [words(rng, 80), words(rng, 3)]
+    index = decontamination.PassageIndex([(1, passage)])
+    for size in range(30, 120):
+        texts = [index_texts[0], passage[:size], index_texts[0], index_texts[1], passage]
+        assert [found[:3] for found in index.search(texts)] == [(4, 0, 0)]
+
+
 def test_site_lines(spark, nothing):
     rows = [(i, f"Menu\nown line {i}\n  Menu" if i % 4 else None, "a" if i < 40 else None) for i in range(60)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
