@@ -50,21 +50,27 @@ def restrict_to_orders(ds: Dataset, order_ids: DataFrame) -> Dataset:
     return Dataset(frames=frames)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored table at ``path``, or no rows when nothing was stored yet."""
+def read_stored(spark: SparkSession, path: str, schema: StructType,
+                filled: str = "order_id") -> DataFrame:
+    """The stored table at ``path``, or no rows when nothing was stored yet. Rows without a
+    value in ``filled`` only mark an emptied partition and are skipped."""
     try:
-        # Partition columns come back last; restore the declared order.
-        return spark.read.schema(schema).parquet(path).select(*schema.names).where(
-            "order_id IS NOT NULL")
-    except AnalysisException:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+    # Partition columns come back last; restore the declared order.
+    return stored.select(*schema.names).where(F.col(filled).isNotNull())
 
 
 def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
-                  partition_col: str, changed_order_ids: DataFrame | None = None) -> DataFrame:
+                  partition_col: str, changed_order_ids: DataFrame | None = None,
+                  before_write: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Bring the stored table at ``path`` in line with ``build(ds)``, rewriting only the
     partitions of affected orders. ``build`` returns rows keyed by ``order_id`` carrying
-    ``partition_col``. Returns the affected partition values (checkpointed)."""
+    ``partition_col``. Returns the affected partition values (checkpointed), which
+    ``before_write`` receives before the stored table changes."""
     spark = ds.orders.sparkSession
     checkpoint_root(spark)
     if changed_order_ids is None:
@@ -81,6 +87,8 @@ def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
     affected = inserted.select("order_id").unionByName(removed.select("order_id")).distinct()
     parts = (inserted.select(partition_col).unionByName(removed.select(partition_col))
              .distinct().checkpoint(eager=True))
+    if before_write:
+        before_write(parts)
     if parts.isEmpty():
         return parts
     in_parts = stored.join(parts, stored[partition_col].eqNullSafe(parts[partition_col]),

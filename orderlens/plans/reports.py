@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import (
     cents, exactly, mean_of, money_sum, seconds_between, share,
 )
-from orderlens.functions.timestamps import parse_timestamp, purchase_month
-from orderlens.operators.cleaning import dedupe_reviews
+from orderlens.functions.timestamps import parse_timestamp, purchase_month, trimmed
+from orderlens.operators.cleaning import dedupe_reviews, parse_order_timestamps
 from orderlens.operators.enrich import item_enrichment
 from orderlens.plans.marts import DELIVERED, ESTIMATED, LOW_SCORE, PURCHASED, days_between
 from orderlens.sources.tables import Dataset
@@ -633,3 +633,74 @@ def seller_shipping_limit_breaches(ds: Dataset, ops_mart: DataFrame) -> DataFram
         share(past > 0).alias("breach_rate"),
         (F.avg(F.when(past > 0, past)) / 3600.0).alias("avg_breach_hours"),
     ).orderBy(F.desc("breaches"), "seller_id")
+
+
+def buyer_cohort_retention(ds: Dataset) -> DataFrame:
+    """Per month of first purchase and each month from it to the latest one: how many of the
+    persons who first bought then bought in that month.
+
+    Orders of any status count; those without a purchase time or a known buyer are left out.
+    Months without buyers have a row too. A person's orders become the set of its months in
+    one shuffle, and all further steps work on one row per pair of months.
+    """
+    orders = parse_order_timestamps(ds.orders).select(
+        "customer_id", purchase_month(PURCHASED).alias("month")).where("month IS NOT NULL")
+    persons = (orders.join(ds.buyers.select("customer_id", "customer_unique_id"), "customer_id")
+               .where("customer_unique_id IS NOT NULL").groupBy("customer_unique_id")
+               .agg(F.collect_set("month").alias("months")))
+    active = persons.select(F.array_min("months").alias("cohort_month"),
+                            F.explode("months").alias("month")).groupBy(
+        "cohort_month", "month").agg(F.count(F.lit(1)).alias("buyers"))
+    cohorts = active.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "buyers"))).alias("buyers"),
+        F.max("month").alias("last_month"))
+    latest = F.max("last_month").over(Window.partitionBy(F.lit(1)))  # one row per month
+
+    def first_day(month: Column) -> Column:
+        return F.to_date(F.concat(month, F.lit("-01")))
+
+    grid = cohorts.withColumn("latest", latest).select(
+        "cohort_month", "buyers", F.explode(F.sequence(
+            first_day(F.col("cohort_month")), first_day(F.col("latest")),
+            F.expr("INTERVAL 1 MONTH"))).alias("day")).withColumn(
+        "purchase_month", purchase_month("day"))
+    return grid.select(
+        "cohort_month", "purchase_month",
+        F.col("buyers")[F.col("cohort_month")].alias("cohort_buyers"),
+        F.coalesce(F.try_element_at("buyers", F.col("purchase_month")), F.lit(0).cast("bigint"))
+        .alias("active_buyers"),
+    ).withColumn("retention_rate", F.col("active_buyers") / F.col("cohort_buyers"))
+
+
+def city_delivery_outliers(ds: Dataset, min_orders: int = MIN_SUPPORT) -> DataFrame:
+    """Delivery time and delay rate of each buyer city with at least ``min_orders`` delivered
+    orders beside those of its whole state, the city with the largest excess delay first.
+
+    Case and outer white space of city and state don't matter. Orders without a delivery
+    time or whose buyer has no state are left out. State figures add up the city rows, small
+    cities included.
+    """
+    orders = parse_order_timestamps(ds.orders).where(
+        exactly("order_status", "delivered") & F.col(DELIVERED).isNotNull())
+    buyers = ds.buyers.select("customer_id",
+                              F.upper(trimmed("customer_state")).alias("customer_state"),
+                              F.lower(trimmed("customer_city")).alias("customer_city"))
+    seconds = seconds_between(PURCHASED, DELIVERED)
+    cities = orders.join(buyers.where("customer_state <> ''"), "customer_id").groupBy(
+        "customer_state", "customer_city").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(seconds).alias("seconds"),
+        F.count(seconds).alias("timed"),
+        F.count_if(F.col(DELIVERED) > F.col(ESTIMATED)).alias("late"))
+    state = Window.partitionBy("customer_state")
+    whole = {c: F.sum(c).over(state) for c in ("orders", "seconds", "timed", "late")}
+    return cities.select(
+        "customer_state", "customer_city", "orders",
+        F.try_divide("seconds", "timed").alias("city_seconds"),
+        (F.col("late") / F.col("orders")).alias("delay_rate"),
+        F.try_divide(whole["seconds"], whole["timed"]).alias("state_seconds"),
+        (whole["late"] / whole["orders"]).alias("state_delay_rate"),
+    ).where(F.col("orders") >= min_orders).select(
+        "customer_state", "customer_city", "orders",
+        (F.col("city_seconds") / 86400.0).alias("avg_delivery_days"), "delay_rate",
+        (F.col("state_seconds") / 86400.0).alias("state_avg_delivery_days"), "state_delay_rate",
+    ).orderBy(F.desc(F.col("delay_rate") - F.col("state_delay_rate")))

@@ -246,6 +246,14 @@ def freight_weight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.freight_weight_profile(ds, marts.review_order_mart(ds))
 
 
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.buyer_cohort_retention(_ds(spark, data_dir))
+
+
+def city_delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.city_delivery_outliers(_ds(spark, data_dir))
+
+
 # Sketches.
 
 def approx_monthly_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise MissingInputError(f"table {name} is missing at {path}") from exc
     return bind_columns(df, name)
 

@@ -12,7 +12,8 @@ Two patterns:
   Each micro-batch (``foreachBatch``) stores its raw rows under a folder named by the batch
   id, replacing it on replay, and then refreshes the stored per-order table for exactly the
   orders the batch touched (see ``orderlens.plans.incremental``). Derived per-group tables
-  are refreshed for the groups those orders belong to. Progress lives in the query's
+  are refreshed for the groups those orders belong to or have left; these groups are noted
+  before the order rows change, so a replay still knows them. Progress lives in the query's
   checkpoint; a restart resumes at the first unfinished batch and, since every write is
   keyed by batch or by order, a replayed batch changes nothing.
 """
@@ -22,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import cents
@@ -60,10 +61,11 @@ def _keyed(stream: DataFrame, name: str) -> DataFrame:
 
 
 def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict[str, DataFrame],
-                      state_dir: str, on_batch: Callable[[Dataset, DataFrame], None],
+                      state_dir: str, on_batch: Callable[[Dataset, DataFrame, int], None],
                       max_files_per_trigger: int | None = 1) -> None:
     """Run the order-keyed streams in ``sources`` (table name -> folder) to the end of the
-    available files, calling ``on_batch(dataset so far, changed order ids)`` per batch.
+    available files, calling ``on_batch(dataset so far, changed order ids, batch id)`` per
+    batch.
 
     Raw rows are kept under ``<state_dir>/raw/<table>/batch_id=<n>``; the query checkpoint is
     ``<state_dir>/checkpoint``.
@@ -85,7 +87,7 @@ def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict
             rows.write.mode("overwrite").parquet(f"{state_dir}/raw/{name}/batch_id={batch_id}")
         frames = {name: stored_rows(name) for name in sources}
         frames.update(static)
-        on_batch(Dataset(frames=frames), batch.select("order_id").distinct())
+        on_batch(Dataset(frames=frames), batch.select("order_id").distinct(), batch_id)
         batch.unpersist()
 
     query = (merged.writeStream.foreachBatch(handle)
@@ -101,8 +103,8 @@ def stream_operations_mart(spark: SparkSession, sources: dict[str, str],
     the stored mart once the available rows are processed."""
     mart_path = f"{state_dir.rstrip('/')}/operations_order_mart"
     run_order_streams(spark, sources, static, state_dir,
-                      lambda ds, changed: refresh_table(mart_with_month, ds, mart_path, MONTH,
-                                                        changed),
+                      lambda ds, changed, _: refresh_table(mart_with_month, ds, mart_path, MONTH,
+                                                           changed),
                       max_files_per_trigger)
     schema = mart_with_month(Dataset(frames={
         n: spark.createDataFrame([], TABLES[n]) for n in TABLES})).schema
@@ -134,20 +136,28 @@ def _state_rows(ds: Dataset) -> DataFrame:
         F.hex("customer_state").alias(STATE_KEY))
 
 
-def _refresh_groups(spark: SparkSession, rows_path: str, rows_schema, groups: DataFrame,
-                    key_col: str, aggregate: Callable[[DataFrame], DataFrame],
-                    group_key, out_path: str) -> None:
-    """Recompute ``aggregate`` for the changed groups from their stored per-order rows
-    (partition pruning reads only those folders) and replace those groups' folders.
+def _refresh_report(build: Callable[[Dataset], DataFrame], ds: Dataset, changed: DataFrame,
+                    batch_id: int, base: str, key_col: str,
+                    aggregate: Callable[[DataFrame], DataFrame], group_key: Column,
+                    out_path: str) -> None:
+    """Refresh the stored per-order rows of the changed orders, then recompute ``aggregate``
+    for the groups that gained, lost or changed one and replace those groups' folders.
 
     ``key_col`` is the partition column of the per-order rows; ``group_key`` maps an
-    aggregate row to the same key."""
+    aggregate row to the same key. A group without orders leaves a row of NULLs, which
+    readers skip."""
+    spark, rows_path = ds.orders.sparkSession, f"{base}/order_rows"
+    noted = f"{base}/changed_groups/batch_id={batch_id}"
+    parts = refresh_table(build, ds, rows_path, key_col, changed,
+                          before_write=lambda parts: parts.write.mode("append").parquet(noted))
+    groups = spark.read.schema(parts.schema).parquet(noted).distinct()
     if groups.isEmpty():
         return
-    stored = read_stored(spark, rows_path, rows_schema)
+    stored = read_stored(spark, rows_path, build(_empty(spark)).schema)
     rows = stored.join(groups, stored[key_col].eqNullSafe(groups[key_col]), "left_semi")
-    result = aggregate(rows).withColumn("_group", group_key)
-    write_by_month(result.checkpoint(eager=True), out_path, "_group")
+    result = aggregate(rows).withColumn("_group", group_key).checkpoint(eager=True)
+    emptied = groups.select(F.col(key_col).alias("_group")).subtract(result.select("_group"))
+    write_by_month(result.unionByName(emptied, allowMissingColumns=True), out_path, "_group")
 
 
 def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
@@ -156,12 +166,11 @@ def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
     """Monthly trend kept current from order, payment and review streams; late orders
     update the month of their purchase time however late they arrive."""
     base = state_dir.rstrip("/")
-    rows_path, out_path = f"{base}/order_rows", f"{base}/monthly_trend"
+    out_path = f"{base}/monthly_trend"
     schema = _trend_rows(_empty(spark)).schema
 
-    def on_batch(ds: Dataset, changed: DataFrame) -> None:
-        months = refresh_table(_trend_rows, ds, rows_path, MONTH, changed)
-        _refresh_groups(spark, rows_path, schema, months, MONTH, reports.monthly_trend,
+    def on_batch(ds: Dataset, changed: DataFrame, batch_id: int) -> None:
+        _refresh_report(_trend_rows, ds, changed, batch_id, base, MONTH, reports.monthly_trend,
                         F.col(MONTH), out_path)
 
     run_order_streams(spark, sources, static, state_dir, on_batch, max_files_per_trigger)
@@ -174,12 +183,11 @@ def stream_state_delivery(spark: SparkSession, sources: dict[str, str],
                           max_files_per_trigger: int | None = 1) -> DataFrame:
     """Per-state delivery performance kept current from order and item streams."""
     base = state_dir.rstrip("/")
-    rows_path, out_path = f"{base}/order_rows", f"{base}/state_delivery"
+    out_path = f"{base}/state_delivery"
     schema = _state_rows(_empty(spark)).schema
 
-    def on_batch(ds: Dataset, changed: DataFrame) -> None:
-        states = refresh_table(_state_rows, ds, rows_path, STATE_KEY, changed)
-        _refresh_groups(spark, rows_path, schema, states, STATE_KEY,
+    def on_batch(ds: Dataset, changed: DataFrame, batch_id: int) -> None:
+        _refresh_report(_state_rows, ds, changed, batch_id, base, STATE_KEY,
                         reports.state_delivery_performance, F.hex("customer_state"), out_path)
 
     run_order_streams(spark, sources, static, state_dir, on_batch, max_files_per_trigger)
@@ -194,7 +202,7 @@ def _empty(spark: SparkSession) -> Dataset:
 
 def _read_groups(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     schema = like.withColumn("_group", F.lit(None).cast("string")).schema
-    return read_stored(spark, path, schema).select(*like.columns)
+    return read_stored(spark, path, schema, filled="orders").select(*like.columns)
 
 
 def stream_payment_summary(spark: SparkSession, folder: str, state_dir: str,

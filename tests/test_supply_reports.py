@@ -141,3 +141,35 @@ def test_seller_shipping_limit_breaches(spark):
         ds, marts.operations_order_mart(ds)).collect()]
     assert diff_rows(got, [("s1", 2, 1, 0.5, 24.0), ("s2", 1, 0, 0.0, None)],
                      ordered=True) == []
+
+
+def test_buyer_cohort_retention(spark):
+    # u1 buys in January under two buyer ids and again in April; u2 first buys in March. c9 is
+    # no known buyer and o7 has no purchase time. Nobody buys in February.
+    frames = edge_frames(spark)
+    times = {"o1": "2018-01-31 23:59:59", "o2": "2018-01-02 00:00:00", "o5": "2018-04-01 00:00:00",
+             "o3": "2018-03-01 00:00:00", "o6": "2018-03-09 00:00:00", "o4": "2017-01-01 00:00:00"}
+    rows = [dict(r.asDict(), order_purchase_timestamp=times[r.order_id])
+            for r in frames["shop_orders"].collect()]
+    rows.append(dict(rows[0], order_id="o7", order_purchase_timestamp="NA"))
+    frames["shop_orders"] = spark.createDataFrame(_rows("shop_orders", rows), TABLES["shop_orders"])
+    got = [tuple(r) for r in reports.buyer_cohort_retention(Dataset(frames=frames)).collect()]
+    want = [("2018-01", "2018-01", 1, 1, 1.0), ("2018-01", "2018-02", 1, 0, 0.0),
+            ("2018-01", "2018-03", 1, 0, 0.0), ("2018-01", "2018-04", 1, 1, 1.0),
+            ("2018-03", "2018-03", 1, 1, 1.0), ("2018-03", "2018-04", 1, 0, 0.0)]
+    assert diff_rows(got, want) == []
+
+
+def test_city_delivery_outliers(spark):
+    # o1 goes to Santos in 5.5 days, o2 late to Campinas in 10.25; o3 and o6 go to Niteroi in 20
+    # and 15 days. The spelling of city and state varies.
+    frames = edge_frames(spark)
+    buyers = [dict(r.asDict(), customer_state=f" {r.customer_state.lower()}\n",
+                   customer_city=r.customer_city.title()) for r in frames["buyers"].collect()]
+    frames["buyers"] = spark.createDataFrame(_rows("buyers", buyers), TABLES["buyers"])
+    ds = Dataset(frames=frames)
+    got = [tuple(r) for r in reports.city_delivery_outliers(ds, min_orders=1).collect()]
+    want = [("SP", "campinas", 1, 10.25, 1.0, 7.875, 0.5), ("RJ", "niteroi", 2, 17.5, 0.0, 17.5, 0.0),
+            ("SP", "santos", 1, 5.5, 0.0, 7.875, 0.5)]
+    assert diff_rows(got, want, ordered=True) == []
+    assert [r.customer_city for r in reports.city_delivery_outliers(ds, 2).collect()] == ["niteroi"]
