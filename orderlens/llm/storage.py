@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import work_dir
 
+#: Whether Spark deletes a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SHARED: set[str] = set()
 
 
@@ -17,11 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet beside the session's checkpoints and read it back.
 
     This cuts the lineage: what follows reads files, so a lost executor costs the rerun of
-    its own tasks only, and a table used several times is computed once.
+    its own tasks only, and a table used several times is computed once. The shuffle files
+    behind it are not needed any more, so Spark is told to free them as soon as it is written.
     """
-    path = work_dir(df.sparkSession, f"llm-{name}", fresh=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, f"llm-{name}", fresh=True)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def share_library(spark: SparkSession) -> None:
