@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,12 +61,3 @@ def work_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
     name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
     return f"{root}/orderlens/{name}"
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
