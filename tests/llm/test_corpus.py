@@ -184,6 +184,21 @@ def test_site_lines(spark, nothing):
     assert line_dedup.drop_boilerplate(nothing).count() == 0
 
 
+def test_copied_pages_keep_their_own_text(spark):
+    rng = random.Random(6)
+    lines = [f"{words(rng, 12)}. {words(rng, 12)}." for _ in range(8)]
+    rows = [(i, "\n".join(["Menu", *lines])) for i in range(40)]
+    for i in range(40, 80):  # near copies, each with two edited sentences
+        copy = [line.split(". ") for line in lines]
+        for at in rng.sample(range(8), 2):
+            copy[at][0] += f" {words(rng, 1)}{i}"
+        rows.append((i, "\n".join(["Menu", *map(". ".join, copy)])))
+    rows += [(i, f"Menu\n{words(rng, 60)}") for i in range(80, 200)] + [(200, "Menu")]
+    pages = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert found == {i: text[5:] for i, text in rows}
+
+
 def test_quality_counts_and_verdict(spark, nothing):
     rng = random.Random(4)
     rows = [(i, words(rng, 80), "en", "s") for i in range(150)]
@@ -245,3 +260,19 @@ def test_pipeline_drops_only_what_it_should(spark, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     done = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in done.collect()} == set(range(120))
+
+
+def test_pipeline_keeps_one_of_many_copies(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    copied = "\n".join(words(rng, 20) for _ in range(5))
+    rows = [(i, copied if i % 3 == 0 else words(rng, 80), "en", "s", 0) for i in range(150)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, words(rng, 25))], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    done = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    whole = encode_documents(spark.createDataFrame([(0, copied)], "doc_id long, text string"), queries.word_tokenizer())
+    assert set(done) == {0} | {i for i in range(150) if i % 3}
+    assert done[0] == len(whole.first().token_ids)
