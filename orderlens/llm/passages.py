@@ -1,16 +1,19 @@
 """Finding passages that documents share, by MinHash banding of paragraphs.
 
-Paragraphs are cut further where the hash of two neighbouring words is the least within a few
-words, so a passage is cut alike wherever it stands, also in the middle of other text. Each
-piece is a set of five-word shingles and goes to one bucket for each of its minima. With one
-minimum a band, ``BANDS`` bands find equal pieces always and pieces of similarity 0.8 with 96 %;
-unrelated pieces hardly ever share five words. In a bucket the exact Jaccard similarity is
-computed for pieces that share a minimum, and the links are joined to components.
+Whole paragraphs (lines) are compared first. What then is left is cut further where the hash of
+two neighbouring words is the least within a few words, so a passage is cut alike wherever it
+stands, also in the middle of other text. Paragraphs that go are left out of this second
+search, so that no piece counts as kept which went with its paragraph.
+
+Each unit is a set of five-word shingles with one minimum for each of ``BANDS`` hash functions,
+and goes to a bucket for each minimum that another unit has too. Equal units are found always,
+and units of similarity 0.8 are missed with a chance of 4 %; unrelated ones hardly ever share
+five words. In a bucket the exact Jaccard similarity is computed for units that share a
+minimum, and the links are joined to components.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +32,10 @@ LEAST_WORDS = 6  # shorter pieces repeat by chance
 PERCENT = 80
 
 _U = np.uint64
+_FACTORS = [int(x) | 1 for x in np.random.default_rng(9).integers(1 << 62, 1 << 63, BANDS)]
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _PIECES = "bucket long, ids binary, starts binary, sizes binary, keys binary, text binary, count long, bytes long"
+_KEYS = "bucket long, ids binary, keys binary, count long"
 _LINKS = "a struct<id: long, start: int, stop: int>, b struct<id: long, start: int, stop: int>"
 
 
@@ -46,9 +51,16 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, width).min(axis=1)
 
 
-def pieces(text: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, size and one key for each band of the pieces of ``text``; ``doc`` tells each byte's
-    document."""
+def _cuts(words: np.ndarray) -> np.ndarray:
+    """Whether a piece begins at each word."""
+    pairs = _mix(words ^ np.roll(words, 1) * _U(3), 0xC2B2AE3D27D4EB4F)
+    after, before = _least(pairs, REACH + 1), _least(pairs[::-1], REACH + 1)[::-1]
+    return (pairs == after) & np.concatenate([[True], pairs[1:] < before[:-1]])
+
+
+def units(text: np.ndarray, doc: np.ndarray, whole: bool) -> tuple[np.ndarray, ...]:
+    """Start, size and one key for each band of the paragraphs of ``text``, or of their pieces if not
+    ``whole``; ``doc`` tells each byte's document."""
     space = _SPACE[text]
     edge = np.diff(doc, prepend=-1) != 0
     begins = np.flatnonzero(~space & (edge | np.concatenate([[True], space[:-1]])))
@@ -56,11 +68,10 @@ def pieces(text: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
     if not len(begins):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((BANDS, 0), np.uint64)
     words = _mix(HashedText(text).hashes(begins, ends - begins) + (ends - begins).astype(np.uint64), 0x9E3779B97F4A7C15)
-    pairs = _mix(words ^ np.roll(words, 1) * _U(3), 0xC2B2AE3D27D4EB4F)
-    after, before = _least(pairs, REACH + 1), _least(pairs[::-1], REACH + 1)[::-1]
-    least = (pairs == after) & np.concatenate([[True], pairs[1:] < before[:-1]])
     lines = np.cumsum(text == 10)
-    new = least | (np.diff(doc[begins], prepend=-1) != 0) | (np.diff(lines[begins], prepend=-1) != 0)
+    new = (np.diff(doc[begins], prepend=-1) != 0) | (np.diff(lines[begins], prepend=-1) != 0)
+    if not whole:
+        new |= _cuts(words)
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(words)))
     shingle = words.copy()
@@ -68,69 +79,103 @@ def pieces(text: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
         shingle[:-i] = _mix(shingle[:-i] ^ words[i:], 0x9E3779B97F4A7C15)
     inner = np.arange(len(words)) - np.repeat(first, count) <= np.repeat(np.maximum(count - WIDTH, 0), count)
     keys = np.stack([np.minimum.reduceat(np.where(inner, _mix(shingle, factor), _U(2**64 - 1)), first)
-                     for factor in (0x165667B19E3779F9, 0xD6E8FEB86659FD93)[:BANDS]])
+                     for factor in _FACTORS])
     long = count >= LEAST_WORDS
     last = first + count - 1
     return begins[first][long], (ends[last] - begins[first])[long], keys[:, long]
 
 
-def _deal(buckets: int):
+def _blanked(text: bytes, spans: list | None) -> bytes:
+    """``text`` in lower case, with blanks in place of ``spans``."""
+    text = bytearray(text.lower())
+    for span in spans or ():
+        text[span["start"]:span["stop"]] = b" " * (min(span["stop"], len(text)) - span["start"])
+    return bytes(text)
+
+
+def _deal(buckets: int, whole: bool, keys_only: bool):
+    """Deals the keys of all units, or the units that have one of the keys in the last column."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
+        ids, texts, shared, size = [], [], [], 0
         for batch in batches:
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            for i, text, gone, keys in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
+                                           *[batch.column(c).to_pylist() for c in (2, 3)]):
                 if text and i is not None:
                     ids.append(i)
-                    texts.append(text.lower())
+                    texts.append(_blanked(text, gone))
+                    shared += keys or ()
                     size += len(text)
                 if size >= SLICE_BYTES:
-                    yield from rows(ids, texts)
-                    ids, texts, size = [], [], 0
+                    yield from rows(ids, texts, shared)
+                    ids, texts, shared, size = [], [], [], 0
         if ids:
-            yield from rows(ids, texts)
+            yield from rows(ids, texts, shared)
 
-    def rows(ids: list, texts: list) -> Iterator[pa.RecordBatch]:
+    def rows(ids: list, texts: list, shared: list) -> Iterator[pa.RecordBatch]:
         text = np.frombuffer(b"".join(texts), np.uint8)
         lengths = np.array([len(t) for t in texts])
         doc, offset = np.repeat(np.arange(len(ids)), lengths), np.cumsum(lengths) - lengths
-        starts, sizes, keys = pieces(text, doc)
+        starts, sizes, keys = units(text, doc, whole)
         names, at = np.array(ids, np.int64)[doc[starts]], starts - offset[doc[starts]]
+        known = np.unique(np.frombuffer(b"".join(shared), np.int64))
         for key in keys:
-            bucket = (key % _U(buckets)).astype(np.int64)
+            bucket, short = (key % _U(buckets)).astype(np.int64), (key >> _U(32)).astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
+            if not keys_only:
+                order = order[np.isin(bucket[order] << 32 | short[order], known)]
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                if len(part):
-                    packed = gather(text, starts[part], sizes[part])
-                    values = [int(bucket[part[0]]), pack(names[part]), pack(at[part].astype(np.int32)),
-                              pack(sizes[part].astype(np.int32)), pack((key[part] >> _U(32)).astype(np.uint32)),
-                              pack(packed), len(part), len(packed)]
-                    kinds = [pa.int64(), *[pa.binary()] * 5, pa.int64(), pa.int64()]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)],
-                                                     names=[c.split()[0] for c in _PIECES.split(", ")])
+                if not len(part):
+                    continue
+                values, schema = [int(bucket[part[0]]), pack(names[part]), pack(short[part]), len(part)], _KEYS
+                if not keys_only:
+                    packed, schema = gather(text, starts[part], sizes[part]), _PIECES
+                    values[2:] = [pack(at[part].astype(np.int32)), pack(sizes[part].astype(np.int32)),
+                                  pack(short[part]), pack(packed), len(part), len(packed)]
+                kinds = [pa.binary() if isinstance(v, bytes) else pa.int64() for v in values]
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)],
+                                                 names=[c.split()[0] for c in schema.split(", ")])
     return deal
 
 
+def _shared_keys(table: pa.Table) -> pa.Table:
+    """The keys of a bucket that several units have, for each document with such units."""
+    rows = table.to_pylist()
+    ids = np.concatenate([unpack(r["ids"], np.int64, r["count"]) for r in rows])
+    keys = np.concatenate([unpack(r["keys"], np.uint32, r["count"]) for r in rows])
+    _, at, times = np.unique(keys, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(times[at] > 1)
+    several = several[np.argsort(ids[several], kind="stable")]
+    ids, codes = ids[several], rows[0]["bucket"] << 32 | keys[several].astype(np.int64)
+    first = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    return pa.table({"id": pa.array(ids[first], pa.int64()), "keys": pa.array(
+        [part.tobytes() for part in np.split(codes, first[1:])][:len(first)], pa.binary())})
+
+
 def shingle_set(piece: bytes) -> frozenset:
     words = piece.split()
     return frozenset(zip(*[words[i:] for i in range(WIDTH)])) or frozenset([tuple(words)])
 
 
 def similar_pairs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Pairs of ``texts`` of similarity ``PERCENT`` or more, without those that others imply."""
-    sets, holders, group = [shingle_set(t) for t in texts], defaultdict(list), list(range(len(texts)))
-
-    def root(i: int) -> int:
-        while group[i] != i:
-            group[i] = i = group[group[i]]
-        return i
+    """Pairs of ``texts`` of similarity ``PERCENT`` or more, without those that others imply.
 
+    A text is held against the members of each group so far only until one is similar."""
+    numbers: dict[tuple, int] = {}
+    sets = [frozenset([numbers.setdefault(s, len(numbers)) for s in shingle_set(t)]) for t in texts]
+    groups: list[list[int]] = []
     for i, own in enumerate(sets):
-        for j, both in Counter(j for s in own for j in holders[s]).items():
-            if root(i) != root(j) and 100 * both >= PERCENT * (len(own) + len(sets[j]) - both):
-                group[root(i)] = root(j)
-                yield i, j
-        for s in own:
-            holders[s].append(i)
+        joined, apart = [], []
+        for group in groups:
+            for j in group:
+                both = len(own) + len(sets[j])
+                shared = len(own & sets[j])
+                if 100 * shared >= PERCENT * (both - shared):
+                    yield i, j
+                    joined += group
+                    break
+            else:
+                apart.append(group)
+        groups = [*apart, [*joined, i]]
 
 
 def _link(table: pa.Table) -> pa.Table:
@@ -156,8 +201,18 @@ def _link(table: pa.Table) -> pa.Table:
         for name, s in zip("ab", sides)})
 
 
+def _repeated(docs: DataFrame, buckets: int, whole: bool) -> DataFrame:
+    """The units of ``docs`` (id, text, gone) that stand elsewhere too, with their component."""
+    keys = (docs.withColumn("keys", F.lit(None).cast("array<binary>")).mapInArrow(_deal(buckets, whole, True), _KEYS)
+            .groupBy("bucket").applyInArrow(_shared_keys, "id long, keys binary"))
+    keys = stored(keys, "passage-keys").groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    links = (docs.join(keys, "id").select("id", "text", "gone", "keys").mapInArrow(_deal(buckets, whole, False), _PIECES)
+             .groupBy("bucket").applyInArrow(_link, _LINKS))
+    return stored(components(stored(links, "passage-links"), "a", "b"), "passages")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every piece of text that stands elsewhere too: ``id_col``, ``start`` and ``stop`` (bytes of
+    """Every paragraph or piece of one that stands elsewhere too: ``id_col``, ``start`` and ``stop`` (bytes of
     the UTF-8 text), ``first_id`` and ``first_start`` (the first piece of its component) and
     ``removed`` (whether it is another than that).
 
@@ -166,9 +221,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = 256 + BANDS * size // BUCKET_BYTES
-    links = (docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(_deal(buckets), _PIECES)
-             .groupBy("bucket").applyInArrow(_link, _LINKS))
-    found = components(stored(links, "passage-links"), "a", "b")
+    spans = "array<struct<start: int, stop: int>>"
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    paragraphs = _repeated(texts.withColumn("gone", F.lit(None).cast(spans)), buckets, True)
+    gone = paragraphs.where("id <> component").groupBy(F.col("id.id").alias("id")).agg(
+        F.collect_list(F.struct("id.start", "id.stop")).alias("gone"))
+    pieces = _repeated(texts.join(gone, "id", "left").select("id", "text", "gone"), buckets, False)
+    found = paragraphs.unionByName(pieces)
     return found.select(F.col("id.id").alias(id_col), "id.start", "id.stop",
                         F.col("component.id").alias("first_id"), F.col("component.start").alias("first_start"),
                         (F.col("id") != F.col("component")).alias("removed"))

@@ -106,6 +106,15 @@ def test_passages_are_found_inside_other_text(docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_repeated_paragraphs_go_whole(spark):
+    rng = random.Random(7)
+    short, long = [words(rng, 12) for _ in range(40)], [words(rng, 100) for _ in range(100)]
+    rows = [(i, f"{words(rng, 9)}\n{t}\n{words(rng, 9)}") for i, t in enumerate([*short, *long, *short, *long])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed")
+    gone = {(r.doc_id, rows[r.doc_id][1][r.start:r.stop]) for r in found.collect()}
+    assert gone == {(140 + i, t) for i, t in enumerate([*short, *long])}
+
+
 def test_components(spark):
     rng = random.Random(3)
     pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(50)] + [(1, 1), (None, 2)]
