@@ -7,7 +7,7 @@ search, so that no piece counts as kept which went with its paragraph.
 
 Each unit is a set of five-word shingles with one minimum for each of ``BANDS`` hash functions,
 and goes to a bucket for each minimum that another unit has too. Equal units are found always,
-and units of similarity 0.8 are missed with a chance of 4 %; unrelated ones hardly ever share
+and units of similarity 0.8 are missed with a chance of 3e-6; unrelated ones hardly ever share
 five words. In a bucket the exact Jaccard similarity is computed for units that share a
 minimum, and the links are joined to components.
 """
@@ -26,7 +26,7 @@ from orderlens.llm.storage import stored
 from orderlens.llm.substring_dedup import BUCKET_BYTES, SLICE_BYTES, gather, pack, unpack
 from orderlens.llm.suffixes import HashedText
 
-BANDS, WIDTH = 2, 5
+BANDS, WIDTH = 8, 5
 REACH = 5  # words on either side among which a cut has the least hash
 LEAST_WORDS = 6  # shorter pieces repeat by chance
 PERCENT = 80

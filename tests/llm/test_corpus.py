@@ -109,10 +109,15 @@ def test_passages_are_found_inside_other_text(docs, nothing):
 def test_repeated_paragraphs_go_whole(spark):
     rng = random.Random(7)
     short, long = [words(rng, 12) for _ in range(40)], [words(rng, 100) for _ in range(100)]
-    rows = [(i, f"{words(rng, 9)}\n{t}\n{words(rng, 9)}") for i, t in enumerate([*short, *long, *short, *long])]
+    edited = []
+    for text in long:
+        copy = text.split()
+        copy[30], copy[70] = "first", "second"
+        edited.append(" ".join(copy))
+    rows = [(i, f"{words(rng, 9)}\n{t}\n{words(rng, 9)}") for i, t in enumerate([*short, *long, *short, *edited])]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed")
     gone = {(r.doc_id, rows[r.doc_id][1][r.start:r.stop]) for r in found.collect()}
-    assert gone == {(140 + i, t) for i, t in enumerate([*short, *long])}
+    assert gone == {(140 + i, t) for i, t in enumerate([*short, *edited])}
 
 
 def test_components(spark):
