@@ -37,7 +37,8 @@ def _parts(text_col: str, end: str) -> Column:
 def _frequent(pages: DataFrame, parts: Column, distinct: Column, ratio: float, least_pages: int,
               name: str) -> DataFrame:
     """Per ``site`` the keys of those ``parts`` that stand on at least ``least_pages`` pages and on
-    more than ``ratio`` of them, both among all pages and among the ``distinct`` ones."""
+    more than ``ratio`` of them, both among all pages and among the ``distinct`` ones. Where that is
+    fewer, two pages and more than half of them are enough."""
     none = F.array().cast("array<bigint>")
     keys = F.coalesce(F.array_distinct(F.transform(parts, _line_key)), none)
     # The NULL key stands for the page itself, so its counts are those of the site's pages.
@@ -46,12 +47,17 @@ def _frequent(pages: DataFrame, parts: Column, distinct: Column, ratio: float, l
                          F.concat(F.array(F.lit(None).cast("bigint")), keys).alias("keys"))
     counts = (keyed.select("site", "distinct", F.explode("keys").alias("key"))
               .groupBy("site", "key").agg(F.count(F.lit(1)).alias("on"), F.count_if("distinct").alias("on_distinct"))
-              .where(F.col("key").isNull() | (F.col("on_distinct") >= least_pages)))
+              .where(F.col("key").isNull() | (F.col("on_distinct") > 1)))
     counts = stored(counts, f"{name}-counts")
+
+    def enough(on: str, pages: str) -> Column:
+        half = F.greatest(F.floor(F.col(pages) / 2) + 1, F.lit(2))
+        return (F.col(on) > ratio * F.col(pages)) & (F.col(on) >= F.least(F.lit(least_pages), half))
+
     totals = counts.where("key IS NULL").select(
         F.col("site").alias("whole"), F.col("on").alias("pages"), F.col("on_distinct").alias("distinct_pages"))
     common = counts.where("key IS NOT NULL").join(totals, F.col("site").eqNullSafe(F.col("whole"))).where(
-        (F.col("on") > ratio * F.col("pages")) & (F.col("on_distinct") > ratio * F.col("distinct_pages")))
+        enough("on", "pages") & enough("on_distinct", "distinct_pages"))
     return stored(common.groupBy("site").agg(F.collect_list("key").alias("lines")), name)
 
 
@@ -60,7 +66,8 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str, ratio: float = B
     """Per site (``site``) the keys of its boilerplate lines, ``lines``.
 
     A line is boilerplate if it stands on at least ``least_pages`` pages of the site and on
-    more than ``ratio`` of them, not counting pages that mostly repeat others. Lines are
+    more than ``ratio`` of them, not counting pages that mostly repeat others. On a site of few
+    pages it must stand on two and on more than half of them. Lines are
     compared without surrounding blanks; empty ones don't count, and a line counts once a page.
     """
     picked = pages.select(F.col(site_col).alias("site"), F.col(text_col).alias("text"))

@@ -213,6 +213,15 @@ def test_copied_pages_keep_their_own_text(spark):
     assert found == {i: text[5:] for i, text in rows}
 
 
+def test_menus_of_tiny_sites(spark):
+    rng = random.Random(9)
+    rows = [(10 * n + i, f"Menu\n{words(rng, 20)}", f"site{n}") for n in range(1, 6) for i in range(n)]
+    rows += [(100 + i, "copied text", "copies") for i in range(2)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert found == {i: text[5:] if 20 <= i < 100 else text for i, text, _ in rows}
+
+
 def test_quality_counts_and_verdict(spark, nothing):
     rng = random.Random(4)
     rows = [(i, words(rng, 80), "en", "s") for i in range(150)]
