@@ -109,9 +109,9 @@ class PassageIndex:
         joined, best = "\0".join(plain), {}
         for item, low, high in self.regions(joined):
             passage, budget = self.passages[item], int(self.budget[item])
-            middle = min(max(low + self.width + len(passage) // 2, 0), max(0, len(joined) - 1))
-            text = int(np.searchsorted(starts, middle, "right")) - 1
-            for number in {text, max(0, text - 1), min(len(plain) - 1, text + 1)}:
+            first = int(np.searchsorted(starts, max(low - budget, 0), "right")) - 1
+            last = int(np.searchsorted(starts, high + len(passage) + budget))
+            for number in range(first, min(last, len(plain))):
                 begin = max(low - budget, int(starts[number]))
                 end = min(high + len(passage) + budget, int(starts[number + 1]) - 1)
                 band = high + budget + 1 - begin  # not positive if none of it lies in this text

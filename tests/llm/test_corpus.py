@@ -189,6 +189,15 @@ def test_a_passage_cut_off_by_the_end_of_a_text():
         assert [found[:3] for found in index.search(texts)] == [(4, 0, 0)]
 
 
+def test_a_passage_among_very_short_texts():
+    rng = random.Random(3)
+    passage = words(rng, 20)
+    index = decontamination.PassageIndex([(1, words(rng, 1500)), (2, passage)])
+    for before in range(0, 400, 40):
+        texts = [*["a"] * before, passage, *["a"] * 400]
+        assert [found[:3] for found in index.search(texts)] == [(before, 1, 0)]
+
+
 def test_site_lines(spark, nothing):
     rows = [(i, f"Menu\nown line {i}\n  Menu" if i % 4 else None, "a" if i < 40 else None) for i in range(60)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
