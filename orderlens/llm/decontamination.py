@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
+SHORT_Q = 5  # for passages that may share no longer q-gram after the edits allowed
 EDIT_RATE = 0.1  # edits allowed for each character of a passage
 BLOCK_CHARS = 4_000_000  # of the benchmark in one broadcast
 SLICE_CHARS = 1_000_000  # of documents looked up at once
@@ -31,11 +32,11 @@ def normalized(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def _grams(text: str) -> np.ndarray:
+def _grams(text: str, q: int) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    count = max(0, len(codes) - Q + 1)
+    count = max(0, len(codes) - q + 1)
     hashes = np.zeros(count, np.uint64)
-    for i in range(Q):
+    for i in range(q):
         hashes = hashes * _STEP + codes[i:i + count]
     return hashes * _MIX
 
@@ -59,17 +60,27 @@ def edit_distance(passage: str, region: str, band: int, budget: int) -> int:
     return int(row.min())
 
 
+def indexes(items: list[tuple]) -> list[PassageIndex]:
+    """The passages with q-grams short enough that every copy with the edits allowed shares one."""
+    parts: dict[int, list] = {}
+    for item in items:
+        size = len(normalized(item[1]))
+        parts.setdefault(Q if size < Q or size >= Q * (int(size * EDIT_RATE) + 1) else SHORT_Q, []).append(item)
+    return [PassageIndex(part, q) for q, part in parts.items()]
+
+
 class PassageIndex:
     """The q-grams of a block of passages with their places."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], q: int = Q):
+        self.q = q
         self.ids = [i for i, _ in items]
         self.passages = [normalized(t) for _, t in items]
         lengths = np.array([len(p) for p in self.passages], np.int64)
         self.budget = (lengths * EDIT_RATE).astype(np.int64)
-        self.bound = np.maximum(1, lengths + 1 - Q * (self.budget + 1))
+        self.bound = np.maximum(1, lengths + 1 - q * (self.budget + 1))
         self.width = int(self.budget.max(initial=0)) + 1
-        grams = [_grams(p) for p in self.passages]
+        grams = [_grams(p, q) for p in self.passages]
         sizes = [len(g) for g in grams]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
@@ -83,7 +94,7 @@ class PassageIndex:
     def regions(self, text: str) -> Iterator[tuple[int, int, int]]:
         """(item, first, last diagonal) of the bands that hold enough shared q-grams. A
         diagonal is the place in ``text`` where the passage would begin."""
-        hashes = _grams(text)
+        hashes = _grams(text, self.q)
         at = np.flatnonzero(self.maybe[(hashes >> np.uint64(44)).astype(np.int64)])
         found = np.searchsorted(self.keys, hashes[at])
         good = found < len(self.keys)
@@ -157,10 +168,11 @@ def _search(shared, id_col: str, item_col: str, docs_schema, items_schema):
     kinds = to_arrow_type(docs_schema[id_col].dataType), to_arrow_type(items_schema[item_col].dataType)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(shared.value)
+        blocks = indexes(shared.value)
 
         def look(ids: list, texts: list) -> pa.RecordBatch:
-            rows = [(ids[t], index.ids[i], edits, near) for t, i, edits, near in index.search(texts)]
+            rows = [(ids[t], index.ids[i], edits, near) for index in blocks
+                    for t, i, edits, near in index.search(texts)]
             columns = list(zip(*rows)) or [()] * 4
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, (*kinds, pa.int32(), pa.int32()))],

@@ -198,6 +198,16 @@ def test_a_passage_among_very_short_texts():
         assert [found[:3] for found in index.search(texts)] == [(before, 1, 0)]
 
 
+def test_edited_short_passages():
+    for size in (10, 15, 20, 23, 30, 31):
+        passage = "abcdefghijklmnopqrstuvwxyz0123456789"[:size]
+        edited, edits = list(passage), size // 10
+        for i in range(1, edits + 1):
+            edited[i * size // (edits + 1)] = "#"
+        found = [f for index in decontamination.indexes([(1, passage)]) for f in index.search(["".join(edited)])]
+        assert [f[:3] for f in found] == [(0, 0, edits)]
+
+
 def test_site_lines(spark, nothing):
     rows = [(i, f"Menu\nown line {i}\n  Menu" if i % 4 else None, "a" if i < 40 else None) for i in range(60)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
