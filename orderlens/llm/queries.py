@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
-    bpe, chat, decontamination, html_text, line_dedup, near_duplicates, passages, quality,
-    substring_dedup, token_counts)
+    bpe, chat, collocations, decontamination, html_text, line_dedup, near_duplicates, passages, quality,
+    substring_dedup, token_counts, warc)
 from orderlens.llm.labelled_pages import labelled_pages
 from orderlens.llm.storage import share_library
+from orderlens.session import work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -101,3 +102,24 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that stand in several places, with the first of each and what is removed."""
     return passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def archived_pages(records: DataFrame) -> DataFrame:
+    """For each archived page its payload's length and digest, and which page it revisits."""
+    def page(name: str):
+        return F.nullif(F.substring_index(name, ":", -1), F.lit("")).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"), "problem")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all web pages into archives and reads these back."""
+    archives = work_dir(spark, "llm-page-archives", fresh=True)
+    warc.write_archives(read(spark, folder, "pages"), archives)
+    return archived_pages(warc.read_archives(spark, archives))
