@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     bpe, chat, collocations, decontamination, html_text, line_dedup, near_duplicates, passages, quality,
-    substring_dedup, token_counts, warc)
+    repair, substring_dedup, token_counts, warc)
 from orderlens.llm.labelled_pages import labelled_pages
-from orderlens.llm.storage import share_library
+from orderlens.llm.storage import share_library, stored
 from orderlens.session import work_dir
 
 
@@ -123,3 +123,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_dir(spark, "llm-page-archives", fresh=True)
     warc.write_archives(read(spark, folder, "pages"), archives)
     return archived_pages(warc.read_archives(spark, archives))
+
+
+def conversation_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each of ``conversations`` (conv_id) what is wrong with its turns, the cheapest repair and a digest
+    of the repaired turns. Conversations without turns need no repair."""
+    numbered = stored(repair.numbered_turns(turns), "numbered-turns")
+    plans = stored(repair.plan_repairs(numbered), "conversation-repairs")
+    digests = repair.repaired_turns(numbered, plans).groupBy("conv_id").agg(F.sha2(F.expr(
+        "listagg(role || ':' || text, '\n') WITHIN GROUP (ORDER BY step)"), 256).alias("repaired_sha256"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = conversations.select("conv_id").distinct().join(plans.drop("edits"), "conv_id", "left").join(
+        digests, "conv_id", "left")
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
