@@ -6,9 +6,10 @@ ROLLUP then sums them over ever shorter prefixes, which gives the count of every
 so no phrase length needs a pass or a shuffle of its own.
 
 Most windows of a large corpus occur once and cannot lead to a phrase worth reporting. A first pass
-counts adjacent pairs by hash value. Where a pair's hash value is rarer than ``min_count``, so
-is the pair and every phrase that holds it, and the window ends there. Pairs that share a hash value
-only make windows longer than needed, so counts from ``min_count`` on are exact.
+counts words, pairs and triples by hash value. Where such a value is rarer than ``min_count``, so are its
+words and every phrase that holds them, and the window ends before them. Phrases that share a hash
+value only make windows longer than needed, so counts from ``min_count`` on are exact. The flags of
+frequent values, which every task gets, are of limited size; where they fill up, windows get longer.
 """
 
 from __future__ import annotations
@@ -32,72 +33,84 @@ COVERED = 80  # per cent of a phrase's occurrences inside a longer one that make
 SCALE = 2_000_000
 UNKNOWN = "und"
 
-RUN_BYTES = 8_000_000        # of text whose words are held at once
-BYTES_PER_HASH = 64          # of text for each hash value of a pair
-MAX_HASH_BITS = 30           # a broadcast of 128 MB at most
+SLICE_BYTES = 1_000_000      # of text split into words at once
+RUN_WORDS = 1_000_000        # counted at once
+HASH_BITS = 40
+FLAGS_PER_HASH = 16
+MAX_FLAG_BITS = 30           # a broadcast of 128 MB at most
 
 _DOT = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-_ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
+_ODD = np.uint64(0x9E3779B97F4A7C15)  # spreads hash values over all bits
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
     """(language, word numbers, words by number) of runs of whole pieces. Number 0 ends a piece."""
-    held: dict[str, list[bytes]] = defaultdict(list)
+    held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
     size = 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-            held[lang].append(text)
-            size += len(text)
-            if size > RUN_BYTES:
-                yield from _numbered(held)
-                held.clear()
-                size = 0
-    yield from _numbered(held)
-
-
-def _numbered(held: dict[str, list[bytes]]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
-    for lang, texts in held.items():
-        text = b".".join(texts).lower().translate(_DOT)
-        start = 0
-        while start < len(text):
-            stop = text.find(b".", start + RUN_BYTES)
-            stop = len(text) if stop < 0 else stop
-            words = text[start:stop].replace(b".", b" . ").split()
-            start = stop
+    for lang, words in _words(batches):
+        if lang not in held:
             known: dict[bytes, int] = defaultdict()
             known.default_factory = known.__len__
             known[b"."]  # takes number 0
-            yield lang, np.fromiter(map(known.__getitem__, words), np.int32, len(words)), list(known)
-
-
-def _pair_hashes(lang: str, numbers: np.ndarray, words: list[bytes], bits: int) -> np.ndarray:
-    """From 1 on, the hash value of each word with the next one; 0 where either ends a piece."""
-    hashes = pd.util.hash_array(np.array([*words, lang], object), categorize=False)
-    first, second = hashes[numbers[:-1]], hashes[numbers[1:]]
-    mixed = ((first * _ODD[0]) ^ (second + hashes[-1])) * _ODD[1]
-    values = (mixed >> np.uint64(64 - bits)).astype(np.int64) + 1
-    values[(numbers[:-1] == 0) | (numbers[1:] == 0)] = 0
-    return values
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    for lang, numbers, words in _runs(batches):
-        values, counts = np.unique(_pair_hashes(lang, numbers, words, bits), return_counts=True)
-        real = values > 0
-        yield pa.record_batch({"pair": values[real], "n": counts[real]})
+            held[lang] = known, []
+        known, parts = held[lang]
+        parts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+        size += len(words)
+        if size > RUN_WORDS:
+            yield from ((k, np.concatenate(parts), list(known)) for k, (known, parts) in held.items())
+            held, size = {}, 0
+    yield from ((k, np.concatenate(parts), list(known)) for k, (known, parts) in held.items())
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """(language, words) of some pieces of text at a time, with a dot at every end of a piece."""
+    for batch in batches:
+        for row in range(len(batch)):
+            text = batch["text"][row].as_buffer().to_pybytes().lower().translate(_DOT)
+            start = 0
+            while start < len(text):
+                stop = text.find(b".", start + SLICE_BYTES)
+                stop = len(text) if stop < 0 else stop
+                yield batch["lang"][row].as_py(), (text[start:stop].replace(b".", b" . ") + b" .").split()
+                start = stop
+
+
+def _hashes(lang: str, numbers: np.ndarray, words: list[bytes]) -> list[np.ndarray]:
+    """Hash values, from 1 on, of the words of a run, of its pairs and of its triples, by where they start;
+    0 where a piece ends before."""
+    *by_number, seed = pd.util.hash_array(np.array([*words, lang], object), categorize=False)
+    own = np.array(by_number, np.uint64)[numbers]
+    mixed, inside, out = np.full(len(numbers), seed, np.uint64), np.ones(len(numbers), bool), []
+    for ahead in range(LONGEST - 1):
+        mixed = (mixed ^ np.append(own[ahead:], own[:ahead])) * _ODD
+        mixed ^= mixed >> np.uint64(32)
+        inside = inside & np.append(numbers[ahead:] > 0, np.zeros(min(ahead, len(numbers)), bool))
+        out.append(np.where(inside, (mixed >> np.uint64(64 - HASH_BITS)).astype(np.int64) + 1, 0))
+    return out
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in _runs(batches):
+        for hashes in _hashes(*run):
+            values, counts = np.unique(hashes, return_counts=True)
+            yield pa.record_batch({"value": values[values > 0], "n": counts[values > 0]})
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch], bits: int, frequent) -> Iterator[pa.RecordBatch]:
     flags = np.frombuffer(frequent.value, np.uint8)
     for lang, numbers, words in _runs(batches):
-        pairs = _pair_hashes(lang, numbers, words, bits) - 1
-        goes_on = np.zeros(len(numbers) + LONGEST, bool)
-        goes_on[:len(pairs)] = (pairs >= 0) & (flags[pairs >> 3] >> (pairs & 7) & 1).astype(bool)
-        columns, reached = [numbers], numbers > 0
-        for ahead in range(1, LONGEST):
-            reached = reached & goes_on[ahead - 1:ahead - 1 + len(numbers)]
-            columns.append(np.where(reached, np.append(numbers[ahead:], np.zeros(ahead, np.int32))[:len(numbers)], 0))
+        # Whether the word, pair and triple that start here may be frequent.
+        may = []
+        for hashes in _hashes(lang, numbers, words):
+            place = (hashes - 1) >> (HASH_BITS - bits)
+            may.append((hashes > 0) & (flags[place >> 3] >> (place & 7) & 1).astype(bool))
+        columns, reached = [], numbers > 0
+        for ahead in range(LONGEST):
+            # A phrase goes on if its last three words may be frequent together.
+            first = max(0, ahead - len(may) + 1)
+            reached = reached & np.append(may[ahead - first][first:], np.zeros(min(first, len(numbers)), bool))
+            columns.append(np.where(reached, np.append(numbers[ahead:], numbers[:ahead]), 0))
         table = pa.table([c[numbers > 0] for c in columns], _WORDS)
         found = table.group_by(_WORDS, use_threads=False).aggregate([([], "count_all")])
         names = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
@@ -106,16 +119,19 @@ def _count_windows(batches: Iterator[pa.RecordBatch], bits: int, frequent) -> It
                                "n": found["count_all"].combine_chunks()})
 
 
-def _frequent_pairs(texts: DataFrame, bits: int, min_count: int) -> bytes:
-    """One bit for each hash value of a pair: whether it occurs ``min_count`` times."""
-    pairs = texts.mapInArrow(partial(_count_pairs, bits=bits), "pair long, n long")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    blocks = frequent.groupBy(F.bitmap_bucket_number("pair").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("pair")).alias("flags"))
-    flags = bytearray(max(1 << bits >> 3, 4096))
-    for block, part in blocks.toLocalIterator():  # of a fixed total size
+def _frequent_hashes(texts: DataFrame, min_count: int) -> tuple[int, bytes]:
+    """The leading bits of the hash values that occur ``min_count`` times: how many bits, and one flag
+    for each number that they can make."""
+    hashes = texts.mapInArrow(_count_hashes, "value long, n long")
+    frequent = stored(hashes.groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "frequent-hashes")
+    bits = min(MAX_FLAG_BITS, max(15, (frequent.count() * FLAGS_PER_HASH).bit_length()))
+    leading = F.shiftright(F.col("value") - 1, HASH_BITS - bits) + 1
+    blocks = frequent.groupBy(F.bitmap_bucket_number(leading).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(leading)).alias("flags"))
+    flags = bytearray(1 << bits >> 3)
+    for block, part in blocks.toLocalIterator():
         flags[(block - 1) * 4096:block * 4096] = part
-    return bytes(flags)
+    return bits, bytes(flags)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text_col: str = "text",
@@ -130,10 +146,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).where(F.length("text") > 0)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MAX_HASH_BITS, max(15, (size // BYTES_PER_HASH).bit_length()))
-    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, bits, min_count))
-    windows = texts.mapInArrow(partial(_count_windows, bits=bits, frequent=frequent),
+    bits, flags = _frequent_hashes(texts, min_count)
+    windows = texts.mapInArrow(partial(_count_windows, bits=bits, frequent=spark.sparkContext.broadcast(flags)),
                                "lang string, w1 string, w2 string, w3 string, w4 string, n long")
     sums = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     # A sum over all that follows k words counts a phrase only if there is a k-th word.

@@ -64,7 +64,8 @@ def test_runs_and_hash_values_do_not_matter(spark, rows, monkeypatch):
     """Cutting texts into short runs, and all pairs sharing a few hash values, changes nothing."""
     batches = spark.createDataFrame([(lang or "", text or "") for lang, text in rows], "lang string, text string")
     table = batches.toArrow()
-    monkeypatch.setattr(collocations, "RUN_BYTES", 50)
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 50)
+    monkeypatch.setattr(collocations, "RUN_WORDS", 300)
     counts = Counter()
     for lang, numbers, words in collocations._runs(iter(table.to_batches())):
         counts.update((lang, words[i]) for i in numbers if i)
@@ -72,8 +73,7 @@ def test_runs_and_hash_values_do_not_matter(spark, rows, monkeypatch):
     for lang, text in rows:
         expected.update((lang or "", w.encode()) for w in re.findall("[^ \t.,;:!?\n\v\f\r]+", lower(text or "")))
     assert counts == expected
-    monkeypatch.setattr(collocations, "MAX_HASH_BITS", 15)
-    monkeypatch.setattr(collocations, "BYTES_PER_HASH", 10 ** 9)
+    monkeypatch.setattr(collocations, "MAX_FLAG_BITS", 15)
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert {tuple(r) for r in collocations.collocations(docs, 5, 40).collect()} == plain(rows, 5, 40)
 
