@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.timestamps import purchase_month
+from orderlens.operators.profile import column_profile
 from orderlens.plans import features, marts, models, reports
 from orderlens.session import checkpoint_root, work_dir
-from orderlens.sources.sinks import count_rows, store_table, write_by_month, write_csv
+from orderlens.sources.sinks import count_rows, read_csv_table, store_table, write_by_month, write_csv
 from orderlens.sources.schemas import TABLES
 from orderlens.sources.tables import Dataset, dataset_from_frames, load_dataset
 
@@ -69,6 +70,24 @@ def experience_model_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return _manifest(spark, rows)
 
 
+def csv_dataset_import(spark: SparkSession, csv_dir: str, out_dir: str | None = None,
+                       files: dict[str, str] | None = None) -> DataFrame:
+    """Import the eight raw tables from CSV exports and profile their columns.
+
+    Table ``name`` is read from ``<csv_dir>/<name>.csv`` (a file or a folder of files), or from
+    the path that ``files`` gives for it, and stored as ``<out_dir>/<name>.parquet``, from where every
+    other job reads it. Tables of an earlier import are replaced. All files are opened before
+    anything is written, so a missing one fails the job with its name and changes nothing.
+    """
+    out = (out_dir or work_dir(spark, "csv_import")).rstrip("/")
+    paths = {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in TABLES} | (files or {})
+    tables = {name: read_csv_table(spark, paths[name], name, multi_line=True) for name in TABLES}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    ds = load_dataset(spark, out)
+    return column_profile(spark, {name: ds.table(name) for name in TABLES})
+
+
 #: The tables that the mart views read.
 VIEW_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews", "buyers")
 

@@ -23,6 +23,7 @@ from orderlens.functions.columns import (
 from orderlens.functions.timestamps import parse_timestamp, purchase_month, trimmed
 from orderlens.operators.cleaning import dedupe_reviews, parse_order_timestamps
 from orderlens.operators.enrich import item_enrichment
+from orderlens.operators.rollups import by_order
 from orderlens.plans.marts import DELIVERED, ESTIMATED, LOW_SCORE, PURCHASED, days_between
 from orderlens.sources.tables import Dataset
 
@@ -704,3 +705,58 @@ def city_delivery_outliers(ds: Dataset, min_orders: int = MIN_SUPPORT) -> DataFr
         (F.col("city_seconds") / 86400.0).alias("avg_delivery_days"), "delay_rate",
         (F.col("state_seconds") / 86400.0).alias("state_avg_delivery_days"), "state_delay_rate",
     ).orderBy(F.desc(F.col("delay_rate") - F.col("state_delay_rate")))
+
+
+def revenue_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Why the revenue paid differs from the value of the items sold, to the cent: cause, orders, amount.
+
+    ``repeated_payment`` holds what exact copies of payment rows add. Without these, each order whose
+    totals differ has one cause: ``payment_without_items``, ``items_without_payment``, ``paid_more`` or
+    ``paid_less``. The five amounts add up to all payments less all prices and freight. Missing values count
+    as 0, and every cause has its row.
+    """
+    def whole(value) -> Column:
+        return F.coalesce(cents(value), F.lit(0))
+
+    # Partitioned by order, copies and orders are counted in one shuffle.
+    rows = by_order(payments).groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("copies"))
+    paid = rows.groupBy("order_id").agg(
+        F.sum(whole("payment_value")).alias("paid"), F.max("copies").alias("copies"),
+        F.sum(whole("payment_value") * (F.col("copies") - 1)).alias("repeated"))
+    sold = items.groupBy("order_id").agg(F.sum(whole("price") + whole("freight_value")).alias("sold"))
+    both = paid.join(sold, "order_id", "full")
+    more = F.col("paid") - F.col("sold")
+    causes = {
+        "repeated_payment": (F.col("copies") > 1, F.col("repeated")),
+        "payment_without_items": (F.col("sold").isNull(), F.col("paid")),
+        "items_without_payment": (F.col("paid").isNull(), -F.col("sold")),
+        "paid_more": (more > 0, more),
+        "paid_less": (more < 0, more),
+    }
+    totals = both.agg(*[F.struct(
+        F.lit(cause).alias("cause"), F.count_if(applies).alias("orders"),
+        (F.coalesce(F.sum(F.when(applies, amount)), F.lit(0)) / 100.0).alias("amount")).alias(cause)
+        for cause, (applies, amount) in causes.items()])
+    return totals.select(F.inline(F.array(*causes)))
+
+
+#: A letter or decimal digit with the letters, digits and combining marks that follow it.
+TERM = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
+def low_review_terms(reviews: DataFrame, low_score: int = LOW_SCORE) -> DataFrame:
+    """Per term of the review comments, how many reviews hold it and how many of these have a low score.
+
+    ``lift`` compares the term's share of low scores with that of all comments: above 1, the term goes
+    with complaints; NULL when no score is low. Case and repetition within a comment don't matter. Only
+    scored reviews with a comment count, and exact copies of a row count once.
+    """
+    rows = dedupe_reviews(reviews).where("review_score IS NOT NULL AND review_comment_message IS NOT NULL")
+    rows = rows.select((F.col("review_score") <= low_score).alias("low"),
+                       F.lower("review_comment_message").alias("message"))
+    found = rows.select("low", F.explode(F.array_distinct(F.regexp_extract_all("message", F.lit(TERM), F.lit(0)))).alias("term"))
+    terms = found.groupBy("term").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("low").alias("low_reviews"))
+    usual = rows.agg(share("low").alias("usual"))  # one row
+    rate = F.col("low_reviews") / F.col("reviews")
+    return terms.crossJoin(F.broadcast(usual)).select(
+        "term", "reviews", "low_reviews", rate.alias("low_review_rate"), F.try_divide(rate, F.col("usual")).alias("lift"))

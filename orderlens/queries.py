@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, enrich, rollups, sketches
-from orderlens.plans import features, jobs, marts, models, reports, split
+from orderlens.plans import (
+    features, jobs, late_risk, marts, models, named_reports, promises, reports, split)
 from orderlens.sources.tables import load_dataset, raw_dataset_load as _raw_load, read_table
 
 
@@ -333,3 +334,24 @@ def dashboard_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.mart_partitioned_export(spark, data_dir)
+
+
+def named_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_reports.named_reports_export(spark, data_dir)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_reconciliation(read_table(spark, data_dir, "order_items"),
+                                          read_table(spark, data_dir, "order_payments"))
+
+
+def low_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.low_review_terms(read_table(spark, data_dir, "order_reviews"))
+
+
+def route_promise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promises.route_promise_backtest(_ds(spark, data_dir))
+
+
+def late_delivery_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_risk.late_delivery_risk_run(spark, data_dir)
