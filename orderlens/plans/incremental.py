@@ -1,35 +1,27 @@
 """Keeping stored order-level tables current without rebuilding unaffected partitions.
 
-A stored table is a Parquet folder partitioned by one column (the purchase month for the
-operations mart). A refresh recomputes the rows of the orders that may have changed,
-compares them with the stored rows, and rewrites only the partition folders that hold a new,
-changed or deleted order; every other folder is left untouched. Rows to write are
-checkpointed first, so the job never reads the folders it is replacing, and a rerun after a
-failure recomputes the same result: refreshing twice equals refreshing once, and equals a
-full rebuild.
+A stored table is partitioned by one column (the purchase month for the operations mart). A refresh
+recomputes the rows of the orders that may have changed, compares them with the stored rows, and
+replaces only the partitions that hold a new, changed or deleted order, in one step (see
+``orderlens.sources.versioned``). A job that stops on the way leaves the table as it was, and a rerun
+recomputes the same result: refreshing twice equals refreshing once, and equals a full rebuild.
 
 Changed orders come either from the caller (the order ids seen in newly arrived rows, as the
 streaming jobs supply them) or, without that, from comparing a full recomputation with the
 stored rows.
-
-A partition that loses its last order is replaced by one row without an order id, since an
-overwrite leaves folders alone to which it writes nothing; readers skip such rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from orderlens.functions.timestamps import purchase_month
 from orderlens.plans.marts import operations_order_mart
 from orderlens.session import checkpoint_root
-from orderlens.sources.sinks import write_by_month
 from orderlens.sources.tables import Dataset, MissingInputError
+from orderlens.sources.versioned import read_current, replace_partitions
 
 MONTH = "purchase_month"
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -50,55 +42,32 @@ def restrict_to_orders(ds: Dataset, order_ids: DataFrame) -> Dataset:
     return Dataset(frames=frames)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType,
-                filled: str = "order_id") -> DataFrame:
-    """The stored table at ``path``, or no rows when nothing was stored yet. Rows without a
-    value in ``filled`` only mark an emptied partition and are skipped."""
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    # Partition columns come back last; restore the declared order.
-    return stored.select(*schema.names).where(F.col(filled).isNotNull())
-
-
 def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
                   partition_col: str, changed_order_ids: DataFrame | None = None,
                   before_write: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Bring the stored table at ``path`` in line with ``build(ds)``, rewriting only the
     partitions of affected orders. ``build`` returns rows keyed by ``order_id`` carrying
-    ``partition_col``. Returns the affected partition values (checkpointed), which
+    ``partition_col``; it runs once. Returns the affected partition values (checkpointed), which
     ``before_write`` receives before the stored table changes."""
     spark = ds.orders.sparkSession
     checkpoint_root(spark)
-    if changed_order_ids is None:
-        fresh = build(ds)
-        stored_in_scope = read_stored(spark, path, fresh.schema)
-    else:
-        fresh = build(restrict_to_orders(ds, changed_order_ids))
-        scope = changed_order_ids.select("order_id").distinct()
-        stored_in_scope = read_stored(spark, path, fresh.schema).join(scope, "order_id",
-                                                                      "left_semi")
-    stored = read_stored(spark, path, fresh.schema)
+    scope = None if changed_order_ids is None else changed_order_ids.select("order_id").distinct()
+    fresh = build(ds if scope is None else restrict_to_orders(ds, scope)).checkpoint(eager=True)
+    stored = read_current(spark, path, fresh.schema, partition_col)
+    stored_in_scope = stored if scope is None else stored.join(scope, "order_id", "left_semi")
     inserted = fresh.exceptAll(stored_in_scope)          # new or changed rows
     removed = stored_in_scope.exceptAll(fresh)           # changed or deleted rows
-    affected = inserted.select("order_id").unionByName(removed.select("order_id")).distinct()
-    parts = (inserted.select(partition_col).unionByName(removed.select(partition_col))
-             .distinct().checkpoint(eager=True))
+    affected = (inserted.select("order_id", partition_col).unionByName(removed.select("order_id", partition_col))
+                .distinct().checkpoint(eager=True))
+    parts = affected.select(partition_col).distinct().checkpoint(eager=True)
     if before_write:
         before_write(parts)
     if parts.isEmpty():
         return parts
-    in_parts = stored.join(parts, stored[partition_col].eqNullSafe(parts[partition_col]),
-                           "left_semi")
-    rewrite = in_parts.join(affected, "order_id", "left_anti").unionByName(inserted)
-    rewrite = rewrite.checkpoint(eager=True)
-    emptied = parts.subtract(rewrite.select(partition_col)).select(*[
-        F.col(f.name) if f.name == partition_col else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in rewrite.schema.fields])
-    write_by_month(rewrite.unionByName(emptied), path, partition_col)
+    kept = stored.join(parts, stored[partition_col].eqNullSafe(parts[partition_col]), "left_semi").join(
+        affected.select("order_id").distinct(), "order_id", "left_anti")
+    changed = fresh.join(affected.select("order_id").distinct(), "order_id", "left_semi")
+    replace_partitions(kept.unionByName(changed), path, partition_col, parts)
     return parts
 
 
@@ -108,8 +77,8 @@ def mart_with_month(ds: Dataset) -> DataFrame:
 
 
 def build_stored_mart(ds: Dataset, path: str) -> None:
-    """Write the full operations mart to ``path``, one folder per purchase month."""
-    write_by_month(mart_with_month(ds), path)
+    """Store the full operations mart at ``path``, partitioned by purchase month."""
+    replace_partitions(mart_with_month(ds), path, MONTH)
 
 
 def upsert_operations_mart(ds: Dataset, path: str,
@@ -118,4 +87,4 @@ def upsert_operations_mart(ds: Dataset, path: str,
     and return the stored rows afterwards."""
     refresh_table(mart_with_month, ds, path, MONTH, changed_order_ids)
     spark = ds.orders.sparkSession
-    return read_stored(spark, path, mart_with_month(ds).schema)
+    return read_current(spark, path, mart_with_month(ds).schema, MONTH)

@@ -31,13 +31,11 @@ from orderlens.functions.timestamps import is_malformed, purchase_month
 from orderlens.operators.cleaning import parse_order_timestamps, quarantine_malformed_timestamps
 from orderlens.operators.rollups import item_facts, payment_facts, review_facts
 from orderlens.plans import reports
-from orderlens.plans.incremental import (
-    MONTH, mart_with_month, read_stored, refresh_table,
-)
+from orderlens.plans.incremental import MONTH, mart_with_month, refresh_table
 from orderlens.plans.marts import delivery_days, is_delayed
 from orderlens.sources.schemas import ORDER_TIMESTAMPS, TABLES
-from orderlens.sources.sinks import write_by_month
-from orderlens.sources.tables import Dataset
+from orderlens.sources.tables import Dataset, bind_columns
+from orderlens.sources.versioned import read_current, replace_partitions
 
 
 # Per-order rows of the state report are partitioned by the hex text of the state, which
@@ -47,11 +45,12 @@ STATE_KEY = "state_key"
 
 def read_source(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the raw table ``name`` from the Parquet files arriving in ``folder``."""
+    """A stream of the raw table ``name`` from the Parquet files arriving in ``folder``, with numbers that are
+    not finite as NULL, as when the table is read at once."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return bind_columns(reader.parquet(folder), name)
 
 
 def _keyed(stream: DataFrame, name: str) -> DataFrame:
@@ -76,8 +75,7 @@ def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict
         for name, folder in sources.items()])
 
     def stored_rows(name: str) -> DataFrame:
-        return read_stored(spark, f"{state_dir}/raw/{name}", TABLES[name]).select(
-            *TABLES[name].names)
+        return spark.read.schema(TABLES[name]).parquet(f"{state_dir}/raw/{name}").select(*TABLES[name].names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -108,7 +106,7 @@ def stream_operations_mart(spark: SparkSession, sources: dict[str, str],
                       max_files_per_trigger)
     schema = mart_with_month(Dataset(frames={
         n: spark.createDataFrame([], TABLES[n]) for n in TABLES})).schema
-    return read_stored(spark, mart_path, schema)
+    return read_current(spark, mart_path, schema, MONTH)
 
 
 def _trend_rows(ds: Dataset) -> DataFrame:
@@ -144,8 +142,7 @@ def _refresh_report(build: Callable[[Dataset], DataFrame], ds: Dataset, changed:
     for the groups that gained, lost or changed one and replace those groups' folders.
 
     ``key_col`` is the partition column of the per-order rows; ``group_key`` maps an
-    aggregate row to the same key. A group without orders leaves a row of NULLs, which
-    readers skip."""
+    aggregate row to the same key."""
     spark, rows_path = ds.orders.sparkSession, f"{base}/order_rows"
     noted = f"{base}/changed_groups/batch_id={batch_id}"
     parts = refresh_table(build, ds, rows_path, key_col, changed,
@@ -153,11 +150,10 @@ def _refresh_report(build: Callable[[Dataset], DataFrame], ds: Dataset, changed:
     groups = spark.read.schema(parts.schema).parquet(noted).distinct()
     if groups.isEmpty():
         return
-    stored = read_stored(spark, rows_path, build(_empty(spark)).schema)
+    stored = read_current(spark, rows_path, build(_empty(spark)).schema, key_col)
     rows = stored.join(groups, stored[key_col].eqNullSafe(groups[key_col]), "left_semi")
-    result = aggregate(rows).withColumn("_group", group_key).checkpoint(eager=True)
-    emptied = groups.select(F.col(key_col).alias("_group")).subtract(result.select("_group"))
-    write_by_month(result.unionByName(emptied, allowMissingColumns=True), out_path, "_group")
+    replace_partitions(aggregate(rows).withColumn("_group", group_key), out_path, "_group",
+                       groups.select(F.col(key_col).alias("_group")))
 
 
 def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
@@ -202,7 +198,7 @@ def _empty(spark: SparkSession) -> Dataset:
 
 def _read_groups(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     schema = like.withColumn("_group", F.lit(None).cast("string")).schema
-    return read_stored(spark, path, schema, filled="orders").select(*like.columns)
+    return read_current(spark, path, schema, "_group").select(*like.columns)
 
 
 def stream_payment_summary(spark: SparkSession, folder: str, state_dir: str,

@@ -3,14 +3,16 @@ months."""
 
 from __future__ import annotations
 
-import os
-
+import pytest
 from compare import diff_rows
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlens.plans import incremental
+from orderlens.sources import versioned
 from orderlens.sources.schemas import TABLES
 from orderlens.sources.tables import Dataset, load_dataset
+from orderlens.sources.versioned import current_versions
 
 
 MONTH = "2017-11"
@@ -35,18 +37,54 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, small_dir, tmp_path):
     current = load_dataset(spark, small_dir)
     path = str(tmp_path / "mart")
     incremental.build_stored_mart(_earlier(current), path)
-    untouched_before = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path)
-                        if d.startswith("purchase_month=")}
+    before = current_versions(spark, path)
     once = _rows(incremental.upsert_operations_mart(current, path))
     rebuilt = _rows(incremental.mart_with_month(current))
     assert diff_rows(once, rebuilt) == []
     twice = _rows(incremental.upsert_operations_mart(current, path))
     assert diff_rows(twice, rebuilt) == []
-    # Only the changed month's folder was rewritten.
-    after = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path)
-             if d.startswith("purchase_month=")}
-    rewritten = {d for d, files in untouched_before.items() if after[d] != files}
-    assert rewritten == {f"purchase_month={MONTH}"}
+    # Only the changed month was rewritten.
+    after = current_versions(spark, path)
+    assert {m for m in after if after[m] != before.get(m)} == {MONTH}
+
+
+@pytest.mark.parametrize("where", ["_commit", "write"])
+def test_a_stop_leaves_every_order(spark, small_dir, tmp_path, monkeypatch, where):
+    """Stopped while rows are written or before they take effect, the table stays whole, and a rerun with
+    the same changed orders ends like one that was not stopped."""
+    current = load_dataset(spark, small_dir)
+    earlier, path = _earlier(current), str(tmp_path / "mart")
+    incremental.build_stored_mart(earlier, path)
+    before = _rows(incremental.mart_with_month(earlier))
+    changed = current.reviews.select("order_id").unionByName(current.orders.select("order_id"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if where == "write":
+            patch.setattr(DataFrameWriter, "parquet", stop)
+        else:
+            patch.setattr(versioned, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.upsert_operations_mart(current, path, changed)
+    schema = incremental.mart_with_month(current).schema
+    assert diff_rows(_rows(versioned.read_current(spark, path, schema, incremental.MONTH)), before) == []
+    got = _rows(incremental.upsert_operations_mart(current, path, changed))
+    assert diff_rows(got, _rows(incremental.mart_with_month(current))) == []
+
+
+def test_partition_values_of_any_text(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "n int, part string"
+    values = ["a", "A", None, "x/y=z", "é ", "2017-01", "01"]
+    versioned.replace_partitions(spark.createDataFrame([(i, v) for i, v in enumerate(values)], schema), path, "part")
+    change = spark.createDataFrame([(10, "a"), (11, "new")], schema)
+    gone = spark.createDataFrame([("a",), ("new",), (None,), ("never",)], "part string")
+    versioned.replace_partitions(change, path, "part", gone)
+    found = {tuple(r) for r in versioned.read_current(spark, path, change.schema, "part").collect()}
+    assert found == {(10, "a"), (11, "new"), *((i, v) for i, v in enumerate(values) if v not in ("a", None))}
+    versioned.replace_partitions(change.limit(0), path, "part")
+    assert versioned.read_current(spark, path, change.schema, "part").count() == 0
 
 
 def test_refresh_with_changed_ids(spark, small_dir, tmp_path):
