@@ -15,9 +15,9 @@ component compared with the rest.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +30,10 @@ HASHES = BANDS * ROWS
 #: How far an estimate may lie below the threshold: five standard deviations at 0.8.
 MARGIN = 0.15
 PIVOTS = 4  # drawn from each band's group; a document is confirmed with its nearest three
-WORDS_KEPT = 250_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.random.default_rng(20).integers(1, 2**31, HASHES, dtype=np.int64) * 2 + 1
             ).astype(np.uint32)
-_WORDS: dict[bytes, int] = {}
-
-
-def _word_hash(word: bytes) -> int:
-    if len(_WORDS) >= WORDS_KEPT:
-        _WORDS.clear()
-    found = _WORDS[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-    return found
 
 
 def shingles(text: bytes | None, width: int) -> np.ndarray:
@@ -51,10 +42,10 @@ def shingles(text: bytes | None, width: int) -> np.ndarray:
     Words are separated by ASCII white space and compared without regard to the case of A-Z.
     A shorter text is one shingle; one without words has none.
     """
-    known = _WORDS.get
-    words = np.array([known(w) or _word_hash(w) for w in (text or b"").lower().split()], np.uint64)
+    words = np.array((text or b"").lower().split(), object)
     if not len(words):
-        return words
+        return np.zeros(0, np.uint64)
+    words = pd.util.hash_array(words, categorize=False)
     width = min(width, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
