@@ -36,7 +36,7 @@ UNKNOWN = "und"
 SLICE_BYTES = 1_000_000      # of text split into words at once
 RUN_WORDS = 1_000_000        # counted at once
 HASH_BITS = 40
-FLAGS_PER_HASH = 16
+FLAGS_PER_HASH = 64
 MAX_FLAG_BITS = 30           # a broadcast of 128 MB at most
 
 _DOT = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
@@ -149,6 +149,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text_col: str = "
     bits, flags = _frequent_hashes(texts, min_count)
     windows = texts.mapInArrow(partial(_count_windows, bits=bits, frequent=spark.sparkContext.broadcast(flags)),
                                "lang string, w1 string, w2 string, w3 string, w4 string, n long")
+    # ROLLUP repeats each row for every prefix, so equal windows are summed before it.
+    windows = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     # A sum over all that follows k words counts a phrase only if there is a k-th word.
     lengths = [(F.col("summed") == (1 << LONGEST - k) - 1) & F.col(_WORDS[k - 1]).isNotNull()
