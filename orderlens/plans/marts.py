@@ -114,6 +114,13 @@ def base_order_mart(ds: Dataset, buyers: bool = True) -> DataFrame:
     ), buyers)
 
 
+def delivery_segment(slow_after_days: float = SLOW_AFTER_DAYS) -> Column:
+    """How a delivery went: ``late``, ``slow_on_time`` or ``fast_or_expected``."""
+    return (F.when(delay_days() > 0, "late")
+            .when(delivery_days() > slow_after_days, "slow_on_time")
+            .otherwise("fast_or_expected"))
+
+
 def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS,
                           buyers: bool = True) -> DataFrame:
     """Delivery-experience mart with dates, durations, nullable flags and a segment.
@@ -127,9 +134,6 @@ def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS,
     mart = _join_rollups(
         _orders_with_buyers(ds, buyers, "customer_state", "customer_city"),
         item_facts(ds.items), payment_facts(ds.payments, sep=","), review_facts(ds.reviews))
-    segment = (F.when(delay_days() > 0, "late")
-               .when(delivery_days() > slow_after_days, "slow_on_time")
-               .otherwise("fast_or_expected"))
     return _finish(mart.select(
         "order_id", "customer_id", "customer_state", "customer_city", "order_status",
         F.to_date(PURCHASED).alias("purchase_date"),
@@ -149,7 +153,7 @@ def experience_order_mart(ds: Dataset, slow_after_days: float = SLOW_AFTER_DAYS,
         "payment_types",
         "review_score",
         "low_review_flag",
-        segment.alias("delivery_experience_segment"),
+        delivery_segment(slow_after_days).alias("delivery_experience_segment"),
     ), buyers)
 
 

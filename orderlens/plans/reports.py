@@ -36,13 +36,24 @@ def reviewed_deliveries(ops_mart: DataFrame) -> DataFrame:
     return ops_mart.where(F.col("delivered") & F.col("review_score").isNotNull())
 
 
+def late_segment() -> Column:
+    return F.when(F.col("late"), "late_delivery").otherwise("on_time_or_early")
+
+
+def route_segment() -> Column:
+    return F.when(F.col("cross_state"), "cross_state").otherwise("same_state")
+
+
+def sellers_segment() -> Column:
+    return F.when(F.col("sellers_count") > 1, "multi_seller").otherwise("single_seller")
+
+
 def delay_review_impact(ops_mart: DataFrame) -> DataFrame:
     """Late against on-time reviewed deliveries: low-review rate, score and delivery time.
 
     Orders marked delivered without a delivery time count as on time. Highest rate first.
     """
-    segment = F.when(F.col("late"), "late_delivery").otherwise("on_time_or_early")
-    return (reviewed_deliveries(ops_mart).groupBy(segment.alias("segment")).agg(
+    return (reviewed_deliveries(ops_mart).groupBy(late_segment().alias("segment")).agg(
         F.count(F.lit(1)).alias("orders"),
         share("low_review").alias("low_review_rate"),
         F.avg("review_score").alias("avg_review_score"),
@@ -52,8 +63,7 @@ def delay_review_impact(ops_mart: DataFrame) -> DataFrame:
 
 def route_comparison(ops_mart: DataFrame) -> DataFrame:
     """Cross-state against same-state reviewed deliveries (by the modal seller state)."""
-    route = F.when(F.col("cross_state"), "cross_state").otherwise("same_state")
-    return reviewed_deliveries(ops_mart).groupBy(route.alias("route_type")).agg(
+    return reviewed_deliveries(ops_mart).groupBy(route_segment().alias("route_type")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("delivery_days").alias("avg_delivery_days"),
         F.avg("freight").alias("avg_freight"),
@@ -85,8 +95,7 @@ def category_hotspots(ops_mart: DataFrame, min_orders: int = MIN_SUPPORT,
 
 def seller_complexity(ops_mart: DataFrame) -> DataFrame:
     """Multi-seller against single-seller reviewed deliveries (NULL counts as single)."""
-    label = F.when(F.col("sellers_count") > 1, "multi_seller").otherwise("single_seller")
-    return reviewed_deliveries(ops_mart).groupBy(label.alias("seller_complexity")).agg(
+    return reviewed_deliveries(ops_mart).groupBy(sellers_segment().alias("seller_complexity")).agg(
         F.count(F.lit(1)).alias("orders"),
         share("low_review").alias("low_review_rate"),
         share("late").alias("delay_rate"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, enrich, rollups, sketches
 from orderlens.plans import (
-    features, jobs, late_risk, marts, models, named_reports, promises, reports, split)
+    backlog, comparisons, confidence, features, jobs, late_risk, marts, models, named_reports, promises, reports, split)
 from orderlens.sources.tables import load_dataset, raw_dataset_load as _raw_load, read_table
 
 
@@ -355,3 +355,28 @@ def route_promise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_risk.late_delivery_risk_run(spark, data_dir)
+
+
+def hypothesis_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return confidence.hypothesis_confidence(marts.operations_order_mart(_ds(spark, data_dir)))
+
+
+def low_review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = models.train_models(review_features(spark, data_dir), features.REVIEW, logistic=False)
+    return models.low_review_drivers(trained)
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog.order_backlog_daily(read_table(spark, data_dir, "shop_orders"))
+
+
+def avoidable_low_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.avoidable_low_reviews(marts.operations_order_mart(_ds(spark, data_dir)))
+
+
+def seller_freight_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.seller_freight_excess(_ds(spark, data_dir))
+
+
+def repeat_purchase_after_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.repeat_purchase_after_delay(_ds(spark, data_dir))
