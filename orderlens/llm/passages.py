@@ -9,7 +9,8 @@ Each unit is a set of five-word shingles with one minimum for each of ``BANDS``
 and goes to a bucket for each minimum that another unit has too. Equal units are found always,
 and units of similarity 0.8 are missed with a chance of 3e-6; unrelated ones hardly ever share
 five words. In a bucket the exact Jaccard similarity is computed for units that share a
-minimum, and the links are joined to components.
+minimum, and the links are joined to components. Units with equal sets agree in every minimum,
+so where only such units share one, they meet for the first hash function alone.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _U = np.uint64
 _FACTORS = [int(x) | 1 for x in np.random.default_rng(9).integers(1 << 62, 1 << 63, BANDS)]
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _PIECES = "bucket long, ids binary, starts binary, sizes binary, keys binary, text binary, count long, bytes long"
-_KEYS = "bucket long, ids binary, keys binary, count long"
+_KEYS = "bucket long, ids binary, keys binary, sets binary, count long"
 _LINKS = "a struct<id: long, start: int, stop: int>, b struct<id: long, start: int, stop: int>"
 
 
@@ -51,27 +52,32 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, width).min(axis=1)
 
 
-def _cuts(words: np.ndarray) -> np.ndarray:
-    """Whether a piece begins at each word."""
+def _cuts(words: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Whether a piece begins at each word. ``new`` marks the first word of each line; words of other lines
+    have no say, so the cuts don't depend on what stands around a line."""
     pairs = _mix(words ^ np.roll(words, 1) * _U(3), 0xC2B2AE3D27D4EB4F)
-    after, before = _least(pairs, REACH + 1), _least(pairs[::-1], REACH + 1)[::-1]
-    return (pairs == after) & np.concatenate([[True], pairs[1:] < before[:-1]])
+    pairs[new] = 2**64 - 1
+    place = np.arange(len(words)) + (REACH + 1) * np.cumsum(new)
+    spread = np.full(place[-1] + 1, 2**64 - 1, np.uint64)
+    spread[place] = pairs
+    after, before = _least(spread, REACH + 1), _least(spread[::-1], REACH + 1)[::-1]
+    return (pairs == after[place]) & (pairs < before[place - 1])
 
 
 def units(text: np.ndarray, doc: np.ndarray, whole: bool) -> tuple[np.ndarray, ...]:
-    """Start, size and one key for each band of the paragraphs of ``text``, or of their pieces if not
-    ``whole``; ``doc`` tells each byte's document."""
+    """Start, size, one key for each band and a hash of all shingles of the paragraphs of ``text``, or of
+    their pieces if not ``whole``; ``doc`` tells each byte's document."""
     space = _SPACE[text]
     edge = np.diff(doc, prepend=-1) != 0
     begins = np.flatnonzero(~space & (edge | np.concatenate([[True], space[:-1]])))
     ends = np.flatnonzero(~space & np.concatenate([edge[1:] | space[1:], [True]])) + 1
     if not len(begins):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((BANDS, 0), np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((BANDS, 0), np.uint64), np.zeros(0, np.uint64)
     words = _mix(HashedText(text).hashes(begins, ends - begins) + (ends - begins).astype(np.uint64), 0x9E3779B97F4A7C15)
     lines = np.cumsum(text == 10)
     new = (np.diff(doc[begins], prepend=-1) != 0) | (np.diff(lines[begins], prepend=-1) != 0)
     if not whole:
-        new |= _cuts(words)
+        new |= _cuts(words, new)
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(words)))
     shingle = words.copy()
@@ -80,9 +86,10 @@ def units(text: np.ndarray, doc: np.ndarray, whole: bool) -> tuple[np.ndarray, .
     inner = np.arange(len(words)) - np.repeat(first, count) <= np.repeat(np.maximum(count - WIDTH, 0), count)
     keys = np.stack([np.minimum.reduceat(np.where(inner, _mix(shingle, factor), _U(2**64 - 1)), first)
                      for factor in _FACTORS])
+    sets = np.add.reduceat(np.where(inner, shingle, _U(0)), first)
     long = count >= LEAST_WORDS
     last = first + count - 1
-    return begins[first][long], (ends[last] - begins[first])[long], keys[:, long]
+    return begins[first][long], (ends[last] - begins[first])[long], keys[:, long], sets[long]
 
 
 def _blanked(text: bytes, spans: list | None) -> bytes:
@@ -115,35 +122,50 @@ def _deal(buckets: int, whole: bool, keys_only: bool):
         text = np.frombuffer(b"".join(texts), np.uint8)
         lengths = np.array([len(t) for t in texts])
         doc, offset = np.repeat(np.arange(len(ids)), lengths), np.cumsum(lengths) - lengths
-        starts, sizes, keys = units(text, doc, whole)
-        names, at = np.array(ids, np.int64)[doc[starts]], starts - offset[doc[starts]]
-        known = np.unique(np.frombuffer(b"".join(shared), np.int64))
-        for key in keys:
-            bucket, short = (key % _U(buckets)).astype(np.int64), (key >> _U(32)).astype(np.uint32)
-            order = np.argsort(bucket, kind="stable")
-            if not keys_only:
-                order = order[np.isin(bucket[order] << 32 | short[order], known)]
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                if not len(part):
-                    continue
-                values, schema = [int(bucket[part[0]]), pack(names[part]), pack(short[part]), len(part)], _KEYS
-                if not keys_only:
-                    packed, schema = gather(text, starts[part], sizes[part]), _PIECES
-                    values[2:] = [pack(at[part].astype(np.int32)), pack(sizes[part].astype(np.int32)),
-                                  pack(short[part]), pack(packed), len(part), len(packed)]
-                kinds = [pa.binary() if isinstance(v, bytes) else pa.int64() for v in values]
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)],
-                                                 names=[c.split()[0] for c in schema.split(", ")])
+        starts, sizes, keys, sets = units(text, doc, whole)
+        names, at = np.array(ids, np.int64)[doc[starts]], (starts - offset[doc[starts]]).astype(np.int32)
+        # One entry for each unit and band; the last bit of a key marks the first band.
+        unit, bucket = np.tile(np.arange(len(starts)), BANDS), (keys % _U(buckets)).astype(np.int64).ravel()
+        short = (keys >> _U(33) << _U(1)).astype(np.uint32)
+        short[0] |= np.uint32(1)
+        short, sets = short.ravel(), (sets >> _U(32)).astype(np.uint32)
+        if not keys_only:
+            known = np.unique(np.frombuffer(b"".join(shared), np.int64))
+            among = np.flatnonzero(np.isin(bucket << 32 | short, known))
+            unit, bucket, short = unit[among], bucket[among], short[among]
+        order = np.argsort(bucket, kind="stable")
+        unit, bucket, short = unit[order], bucket[order], short[order]
+        found = []
+        for part in np.split(np.arange(len(unit)), np.flatnonzero(np.diff(bucket)) + 1):
+            if len(part):
+                own = unit[part]
+                row = [int(bucket[part[0]]), pack(names[own])]
+                if keys_only:
+                    found.append([*row, pack(short[part]), pack(sets[own]), len(part)])
+                else:
+                    packed = gather(text, starts[own], sizes[own])
+                    found.append([*row, pack(at[own]), pack(sizes[own].astype(np.int32)), pack(short[part]),
+                                  pack(packed), len(part), len(packed)])
+        columns = [c.split() for c in (_KEYS if keys_only else _PIECES).split(", ")]
+        if found:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, pa.binary() if kind == "binary" else pa.int64())
+                 for values, (_, kind) in zip(zip(*found), columns)], names=[name for name, _ in columns])
     return deal
 
 
 def _shared_keys(table: pa.Table) -> pa.Table:
-    """The keys of a bucket that several units have, for each document with such units."""
+    """The keys of a bucket that several units have, for each document with such units. Where all of them
+    have equal sets, only the key of the first band counts."""
     rows = table.to_pylist()
     ids = np.concatenate([unpack(r["ids"], np.int64, r["count"]) for r in rows])
-    keys = np.concatenate([unpack(r["keys"], np.uint32, r["count"]) for r in rows])
-    _, at, times = np.unique(keys, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(times[at] > 1)
+    keys, sets = (np.concatenate([unpack(r[c], np.uint32, r["count"]) for r in rows]) for c in ("keys", "sets"))
+    order = np.lexsort([sets, keys])
+    first = np.flatnonzero(np.diff(keys[order].astype(np.int64), prepend=-1))
+    times = np.diff(np.append(first, len(keys)))
+    differ = sets[order[first]] != sets[order[first + times - 1]]
+    wanted = (times > 1) & (differ | (keys[order[first]] & np.uint32(1) == 1))
+    several = order[np.repeat(wanted, times)]
     several = several[np.argsort(ids[several], kind="stable")]
     ids, codes = ids[several], rows[0]["bucket"] << 32 | keys[several].astype(np.int64)
     first = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
@@ -220,7 +242,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words and rows without an id have no pieces; rows that share an id count as one text.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets = 256 + BANDS * size // BUCKET_BYTES
+    buckets = 256 + 4 * size // BUCKET_BYTES
     spans = "array<struct<start: int, stop: int>>"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     paragraphs = _repeated(texts.withColumn("gone", F.lit(None).cast(spans)), buckets, True)

@@ -120,6 +120,19 @@ def test_repeated_paragraphs_go_whole(spark):
     assert gone == {(140 + i, t) for i, t in enumerate([*short, *edited])}
 
 
+def test_lines_are_cut_alike_beside_any_text():
+    rng = random.Random(12)
+    lines = [words(rng, rng.choice((3, 8, 40, 200))).encode() for _ in range(30)]
+
+    def pieces(texts: list[bytes]) -> set:
+        text, doc = np.frombuffer(b"".join(texts), np.uint8), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        starts, sizes, keys, _ = passages.units(text, doc, False)
+        return {(text[a:a + n].tobytes(), tuple(k)) for a, n, k in zip(starts, sizes, keys.T.tolist())}
+
+    alone = set().union(*[pieces([x]) for x in lines])
+    assert len(alone) > 100 and pieces(lines) == alone == pieces(lines[::-1]) == pieces([b"\n".join(lines)])
+
+
 def test_components(spark):
     rng = random.Random(3)
     pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(50)] + [(1, 1), (None, 2)]
