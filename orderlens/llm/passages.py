@@ -211,8 +211,12 @@ def _link(table: pa.Table) -> pa.Table:
     for group in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
         if len(group) > 1:
             first: dict[bytes, int] = {}
+            seen: dict[bytes, int] = {}
             for i in group.tolist():
-                head = first.setdefault(b" ".join(raw[ends[i] - sizes[i]:ends[i]].split()), i)
+                piece = raw[ends[i] - sizes[i]:ends[i]]
+                head = seen.get(piece)
+                if head is None:
+                    head = seen[piece] = first.setdefault(b" ".join(piece.split()), i)
                 if head != i:
                     links.append((i, head))
             heads = list(first.values())
