@@ -30,8 +30,8 @@ ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that, without a name of their own, belong to what stands around them.
 FLOW = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td th tr ul".split())
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)"""
-                  r"""([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*)>""", re.S)
+_TAG = re.compile(r"<!--|<[!?]|<(/?)([A-Za-z][^\s/>]*)")
+_STOP = re.compile("[\"'>]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _LABEL = re.compile(r'\s*data-main="(\d)"')
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -39,6 +39,42 @@ TEXT_STEPS, LINK_STEPS = (1, 25, 80), (0.01, 0.3, 0.7)
 STEPS = [f"text{i}" for i in range(len(TEXT_STEPS) + 1)] + [f"link{i}" for i in range(len(LINK_STEPS) + 1)]
 
 
+class Tags:
+    """Finds the tags of a page one after the other, in time that grows with its length however broken it is."""
+
+    def __init__(self, text: str):
+        self.text, self.last = text, {c: text.rfind(c) for c in "\"'>"}
+        self.quotes = True  # whether a ">" between quotes belongs to the value
+
+    def _end(self, at: int) -> int:
+        """The place of the ">" that ends the tag open at ``at``. A quote that is never closed is a
+        plain character; once quotes leave a tag without an end, they count no more."""
+        place = at
+        while self.quotes:
+            stop = _STOP.search(self.text, place)
+            if not stop:
+                self.quotes = False
+            elif stop[0] == ">":
+                return stop.start()
+            elif stop.start() < self.last[stop[0]]:
+                place = self.text.index(stop[0], stop.end()) + 1
+            else:
+                place = stop.end()
+        return self.text.index(">", at)
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """Start, end, whether it closes, name and attributes of the next tag; comments have no name."""
+        tag = _TAG.search(self.text, at, max(self.last[">"], at))
+        if not tag or tag[0] == "<!--":
+            start = tag.start() if tag else self.text.find("<!--", at)
+            end = self.text.find("-->", start + 4)
+            return None if start < 0 else (start, end + 3 if end >= 0 else len(self.text), False, "", "")
+        if not tag[2]:
+            return tag.start(), self.text.index(">", tag.end()) + 1, False, "", ""
+        end = self._end(tag.end())
+        return tag.start(), end + 1, bool(tag[1]), tag[2].lower(), self.text[tag.end():end]
+
+
 class Page:
     """Nodes of a page in document order (``parent``, ``depth``, ``source`` of the tag, own and
     link characters) and its blocks of text as (node, pieces)."""
@@ -47,10 +83,10 @@ class Page:
         self.parent, self.depth, self.source = [-1], [0], ["root"]
         self.chars, self.links, self.blocks = [0], [0], []
         stack, names, at, link, text = [0], ["root"], 0, False, source or ""
-        pieces = None
+        pieces, tags = None, Tags(text)
         while True:
-            tag = _TAG.search(text, at)
-            piece = text[at:tag.start() if tag else len(text)]
+            tag = tags.after(at)
+            piece = text[at:tag[0] if tag else len(text)]
             if piece:
                 if pieces is None:
                     pieces = []
@@ -60,11 +96,10 @@ class Page:
                 self.links[stack[-1]] += len(piece) * link
             if not tag:
                 break
-            at = tag.end()
-            name = (tag[2] or "").lower()
+            _, at, closes, name, attributes = tag
             if name in BLOCKS:
                 pieces = None
-                if tag[1]:
+                if closes:
                     if name in names:
                         keep = len(names) - 1 - names[::-1].index(name)
                         del names[keep:], stack[keep:]
@@ -75,17 +110,17 @@ class Page:
                         names.pop(), stack.pop()
                 self.parent.append(stack[-1])
                 self.depth.append(self.depth[stack[-1]] + 1)
-                self.source.append(f"{name} {tag[3]}" if tag[3] else name)
+                self.source.append(f"{name} {attributes}" if attributes else name)
                 self.chars.append(0), self.links.append(0)
                 if name != "hr":
                     names.append(name), stack.append(len(self.parent) - 1)
             elif name == "a":
-                link = not tag[1]
+                link = not closes
             elif name == "br" and pieces is not None:
                 pieces.append(" ")
-            elif name in HIDDEN and not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(f"</{name}[^>]*>", re.I).search(text, at)
-                at = end.end() if end else len(text)
+            elif name in HIDDEN and not closes and not attributes.endswith("/"):
+                end = re.compile(f"</{name}", re.I).search(text, at, max(tags.last[">"], at))
+                at = text.index(">", end.end()) + 1 if end else len(text)
         for i in range(len(self.parent) - 1, 0, -1):
             self.chars[self.parent[i]] += self.chars[i]
             self.links[self.parent[i]] += self.links[i]
