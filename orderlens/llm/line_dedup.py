@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import stored
+from orderlens.llm.storage import fresh_names, stored
 
 BOILERPLATE_RATIO = 0.02
 LEAST_PAGES = 5
@@ -91,13 +91,14 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     one by one, so copies of a row stay copies; a page of nothing but boilerplate is left with an
     empty text.
     """
+    site, shared = fresh_names(pages, "site", "shared_lines")
     common = boilerplate(pages, site_col, text_col, ratio, least_pages).select(
-        F.col("site").alias("_site"), F.col("lines").alias("_common"))
-    joined = pages.join(common, pages[site_col].eqNullSafe(common["_site"]), "left")
+        F.col("site").alias(site), F.col("lines").alias(shared))
+    joined = pages.join(common, F.col(site_col).eqNullSafe(F.col(site)), "left")
     lines = F.split(text_col, "\n")
-    left = F.filter(lines, lambda x: ~F.array_contains("_common", _line_key(x)))
-    touched = F.col("_common").isNotNull()
+    left = F.filter(lines, lambda x: ~F.array_contains(shared, _line_key(x)))
+    touched = F.col(shared).isNotNull()
     out = {text_col: F.when(touched, F.array_join(left, "\n")).otherwise(F.col(text_col))}
     if removed_col:
         out[removed_col] = F.coalesce(F.when(touched, F.size(lines) - F.size(left)), F.lit(0))
-    return joined.withColumns(out).drop("_site", "_common")
+    return joined.withColumns(out).drop(site, shared)

@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import stored
+from orderlens.llm.storage import fresh_names, stored
 
 #: Characters that mark up or decorate text.
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words",
           "n_lines")
+BASE_COUNTS = 5  # the first ones say how much text there is and how much of it repeats
 #: Each measure with the least distance that is taken for that from percentile to median.
 MEASURES = {
     "symbols": ("n_symbols / n_words", 0.02),
@@ -140,20 +141,21 @@ def judge(counted: DataFrame, counts: str, kept_col: str, lang_col: str = "lang"
 
     NULL is a language and a source of its own. A text without words fails the base rule.
     """
-    limits = adaptive_limits(counted, counts, lang_col, source_col).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits"))
-    joined = counted.join(limits, counted[lang_col].eqNullSafe(limits["_lang"])
-                          & counted[source_col].eqNullSafe(limits["_source"]), "left")
+    lang, source, limits = fresh_names(counted, "its_lang", "its_source", "limits")
+    found = adaptive_limits(counted, counts, lang_col, source_col).toDF(lang, source, limits)
+    joined = counted.join(found, F.col(lang_col).eqNullSafe(F.col(lang))
+                          & F.col(source_col).eqNullSafe(F.col(source)), "left")
     within = F.lit(True)
     for name in MEASURES:
-        within &= F.coalesce(_measure(name, counts) <= F.col("_limits")[name], F.lit(True))
+        within &= F.coalesce(_measure(name, counts) <= F.col(limits)[name], F.lit(True))
     verdict = F.when(failed_base(counts), False).otherwise(within)
-    return joined.withColumn(kept_col, verdict).drop("_lang", "_source", "_limits")
+    return joined.withColumn(kept_col, verdict).drop(lang, source, limits)
 
 
 def quality_decisions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Counts and verdict for every document: ``id_col``, ``COUNTS``, ``base_failed``, ``kept``.
+    """Counts and verdict for every document: ``id_col``, the base counts, ``base_failed``, ``kept``
+    and the other counts.
 
     Each row is judged by itself, so repeated or NULL ids do no harm.
     """
@@ -161,8 +163,8 @@ def quality_decisions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                          F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
     counted = stored(with_counts(picked, "text", "counts").drop("text"), "quality-counts")
     judged = judge(counted, "counts", "kept")
-    return judged.select(F.col("id").alias(id_col), "counts.*",
-                         failed_base("counts").alias("base_failed"), "kept")
+    base, more = ([f"counts.{c}" for c in names] for names in (COUNTS[:BASE_COUNTS], COUNTS[BASE_COUNTS:]))
+    return judged.select(F.col("id").alias(id_col), *base, failed_base("counts").alias("base_failed"), "kept", *more)
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -171,14 +173,3 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     counts, kept = fresh_names(docs, "counts", "kept")
     counted = with_counts(docs, text_col, counts)
     return judge(counted, counts, kept, lang_col, source_col).where(F.col(kept)).select(*docs.columns)
-
-
-def fresh_names(df: DataFrame, *names: str) -> list[str]:
-    """Column names like ``names`` that ``df`` does not have."""
-    taken = {c.lower() for c in df.columns}
-    out = []
-    for name in names:
-        while name.lower() in taken:
-            name = f"_{name}"
-        out.append(name)
-    return out

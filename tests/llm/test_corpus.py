@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -133,6 +134,36 @@ def test_lines_are_cut_alike_beside_any_text():
     assert len(alone) > 100 and pieces(lines) == alone == pieces(lines[::-1]) == pieces([b"\n".join(lines)])
 
 
+@pytest.mark.parametrize("broken", ["<a ", '<a "x>" ', "<a<", "<!", "<p '", "<!-- ", "</script", "<script></script", "<a \"'"])
+def test_broken_tags_take_linear_time(broken):
+    # Made-up damage: a page of nothing but tags that never end, once with an end after all.
+    for page in (broken * 60_000, broken * 60_000 + ">end"):
+        start = time.process_time()
+        html_text.Page(page)
+        assert time.process_time() - start < 5
+
+
+def test_tags_with_quotes_and_comments():
+    page = """a<p title="1 > 0">b<!-- <p> --><b>c</b></p><img alt='>'>d<p title=5">e</p><br/>f < g <!-- h"""
+    tags, at, found = html_text.Tags(page), 0, []
+    while tag := tags.after(at):
+        found.append(page[tag[0]:tag[1]])
+        at = tag[1]
+    assert found == ['<p title="1 > 0">', "<!-- <p> -->", "<b>", "</b>", "</p>", "<img alt='>'>", '<p title=5">', "</p>",
+                     "<br/>", "<!-- h"]
+
+
+def test_helper_columns_leave_columns_of_any_name(spark):
+    names = ("_site", "site", "shared_lines", "_common", "_lang", "_source", "_limits", "its_lang", "its_source", "limits", "lines")
+    rows = [(i, f"menu of the site\n{words(random.Random(i), 80)}", "en", "a") for i in range(12)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumns(
+        {c: F.lit(c) for c in names})
+    for out in (line_dedup.drop_boilerplate(pages), quality.keep_good(pages)):
+        assert out.columns == pages.columns and out.count() == 12
+        assert tuple(out.select(*names).distinct().first()) == names
+    assert not line_dedup.drop_boilerplate(pages).where("text LIKE '%menu%'").count()
+
+
 def test_components(spark):
     rng = random.Random(3)
     pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(50)] + [(1, 1), (None, 2)]
