@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.timestamps import purchase_month
 from orderlens.plans.marts import operations_order_mart
@@ -42,6 +43,14 @@ def restrict_to_orders(ds: Dataset, order_ids: DataFrame) -> Dataset:
     return Dataset(frames=frames)
 
 
+def differing_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that the two tables don't hold equally often: new, changed and deleted ones.
+
+    One grouping finds both directions, so each row is shuffled once."""
+    both = fresh.withColumn("_side", F.lit(1)).unionByName(stored.withColumn("_side", F.lit(-1)))
+    return both.groupBy(*fresh.columns).agg(F.sum("_side").alias("_more")).where(F.col("_more") != 0).drop("_more")
+
+
 def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
                   partition_col: str, changed_order_ids: DataFrame | None = None,
                   before_write: Callable[[DataFrame], None] | None = None) -> DataFrame:
@@ -55,10 +64,7 @@ def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
     fresh = build(ds if scope is None else restrict_to_orders(ds, scope)).checkpoint(eager=True)
     stored = read_current(spark, path, fresh.schema, partition_col)
     stored_in_scope = stored if scope is None else stored.join(scope, "order_id", "left_semi")
-    inserted = fresh.exceptAll(stored_in_scope)          # new or changed rows
-    removed = stored_in_scope.exceptAll(fresh)           # changed or deleted rows
-    affected = (inserted.select("order_id", partition_col).unionByName(removed.select("order_id", partition_col))
-                .distinct().checkpoint(eager=True))
+    affected = differing_rows(fresh, stored_in_scope).select("order_id", partition_col).distinct().checkpoint(eager=True)
     parts = affected.select(partition_col).distinct().checkpoint(eager=True)
     if before_write:
         before_write(parts)

@@ -111,3 +111,14 @@ def test_a_month_may_lose_its_last_order(spark, small_dir, tmp_path):
     got = _rows(incremental.upsert_operations_mart(without, path))
     assert diff_rows(got, _rows(incremental.mart_with_month(without))) == []
     assert incremental.upsert_operations_mart(current, path).count() == current.orders.count()
+
+
+def test_rows_are_compared_in_one_shuffle(spark):
+    schema = "order_id string, gmv double"
+    fresh = spark.createDataFrame([("same", None), ("new", 1.0), ("changed", 2.0), ("twice", 3.0), ("twice", 3.0)], schema)
+    stored = spark.createDataFrame([("same", None), ("gone", 1.0), ("changed", None), ("twice", 3.0)], schema)
+    differing = incremental.differing_rows(fresh, stored)
+    assert sorted(map(tuple, differing.collect()), key=str) == [
+        ("changed", 2.0), ("changed", None), ("gone", 1.0), ("new", 1.0), ("twice", 3.0)]
+    plan = differing._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Union") == 1 and "Join" not in plan
