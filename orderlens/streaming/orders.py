@@ -16,6 +16,10 @@ Two patterns:
   before the order rows change, so a replay still knows them. Progress lives in the query's
   checkpoint; a restart resumes at the first unfinished batch and, since every write is
   keyed by batch or by order, a replayed batch changes nothing.
+
+Each batch takes in all files that wait. A refresh reads the rows stored so far, so its cost hardly depends on
+the number of new files, and one batch for each file would make a backlog's cost grow with the square of its
+size. ``max_files_per_trigger`` sets a bound where a batch must stay small.
 """
 
 from __future__ import annotations
@@ -61,7 +65,7 @@ def _keyed(stream: DataFrame, name: str) -> DataFrame:
 
 def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict[str, DataFrame],
                       state_dir: str, on_batch: Callable[[Dataset, DataFrame, int], None],
-                      max_files_per_trigger: int | None = 1) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Run the order-keyed streams in ``sources`` (table name -> folder) to the end of the
     available files, calling ``on_batch(dataset so far, changed order ids, batch id)`` per
     batch.
@@ -96,7 +100,7 @@ def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict
 
 def stream_operations_mart(spark: SparkSession, sources: dict[str, str],
                            static: dict[str, DataFrame], state_dir: str,
-                           max_files_per_trigger: int | None = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Operations mart kept current from order, item, payment and review streams; returns
     the stored mart once the available rows are processed."""
     mart_path = f"{state_dir.rstrip('/')}/operations_order_mart"
@@ -158,7 +162,7 @@ def _refresh_report(build: Callable[[Dataset], DataFrame], ds: Dataset, changed:
 
 def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
                          static: dict[str, DataFrame], state_dir: str,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly trend kept current from order, payment and review streams; late orders
     update the month of their purchase time however late they arrive."""
     base = state_dir.rstrip("/")
@@ -176,7 +180,7 @@ def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
 
 def stream_state_delivery(spark: SparkSession, sources: dict[str, str],
                           static: dict[str, DataFrame], state_dir: str,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-state delivery performance kept current from order and item streams."""
     base = state_dir.rstrip("/")
     out_path = f"{base}/state_delivery"
@@ -202,7 +206,7 @@ def _read_groups(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def stream_payment_summary(spark: SparkSession, folder: str, state_dir: str,
-                           max_files_per_trigger: int | None = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per payment type totals from a payment stream, as a streaming aggregation.
 
     The running counts and exact cent sums live in the checkpointed state, so each stored
@@ -232,7 +236,7 @@ def stream_payment_summary(spark: SparkSession, folder: str, state_dir: str,
 
 
 def stream_timestamp_quarantine(spark: SparkSession, folder: str, state_dir: str,
-                                max_files_per_trigger: int | None = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Route arriving orders: rows with a malformed lifecycle timestamp, with the raw row
     alongside, to ``<state_dir>/quarantine``; all others, typed, to ``<state_dir>/orders``.
 
