@@ -12,6 +12,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,23 @@ def test_repeated_paragraphs_go_whole(spark):
     assert gone == {(140 + i, t) for i, t in enumerate([*short, *edited])}
 
 
+def test_near_copies_meet_once():
+    """They share most of their minima, but their texts are sent to be compared a single time."""
+    text = words(random.Random(8), 200)
+    columns = {"id": [1, 2], "text": [text, f"{text} more"], "gone": [None, None]}
+    batch = lambda members: pa.RecordBatch.from_pydict({**columns, "members": members})
+    keys = pa.Table.from_batches(passages._deal_keys(5, True)(iter([batch([None, None])]))).to_pylist()
+    members = {1: [], 2: []}
+    for bucket in {r["bucket"] for r in keys}:
+        found = passages._shared_keys(pa.Table.from_pylist([r for r in keys if r["bucket"] == bucket]))
+        for row in found.to_pylist():
+            members[row["id"]].append(row["members"])
+    assert len(b"".join(members[1])) > 3 * passages._MEMBER.itemsize
+    sent = pa.Table.from_batches(passages._deal_members(5)(iter([batch(list(members.values()))]))).to_pylist()
+    assert [r["count"] for r in sent] == [2]
+    assert passages._link(pa.Table.from_pylist(sent)).num_rows == 1
+
+
 def test_lines_are_cut_alike_beside_any_text():
     rng = random.Random(12)
     lines = [words(rng, rng.choice((3, 8, 40, 200))).encode() for _ in range(30)]
