@@ -7,6 +7,7 @@ from compare import diff_rows
 from pyspark.sql import functions as F
 
 from orderlens import queries as q
+from orderlens.functions.timestamps import parse_timestamp
 from orderlens.plans import marts, reports
 from orderlens.sources.tables import load_dataset
 
@@ -85,3 +86,12 @@ def test_reports_without_buyer_columns_do_not_read_buyers(spark, small_dir):
         plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "customer_city" not in plan and "customer_zip_code_prefix" not in plan
         assert not any(f.endswith("buyers.parquet") for f in query(spark, small_dir).inputFiles())
+
+
+def test_timestamps_are_trimmed_without_a_pattern(spark):
+    """Every lifecycle text is trimmed several times, so this must be cheap."""
+    ends = ["", *" \t\n\x0b\f\r", " \r\n"]
+    texts = spark.createDataFrame([(f"{a}2017-02-03 04:05:06{b}",) for a in ends for b in ends], "text string")
+    parsed = texts.select(parse_timestamp("text").cast("string").alias("parsed"))
+    assert {r.parsed for r in parsed.collect()} == {"2017-02-03 04:05:06"}
+    assert "regexp_replace" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()
