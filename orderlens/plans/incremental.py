@@ -52,12 +52,10 @@ def differing_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
-                  partition_col: str, changed_order_ids: DataFrame | None = None,
-                  before_write: Callable[[DataFrame], None] | None = None) -> DataFrame:
+                  partition_col: str, changed_order_ids: DataFrame | None = None) -> None:
     """Bring the stored table at ``path`` in line with ``build(ds)``, rewriting only the
     partitions of affected orders. ``build`` returns rows keyed by ``order_id`` carrying
-    ``partition_col``; it runs once. Returns the affected partition values (checkpointed), which
-    ``before_write`` receives before the stored table changes."""
+    ``partition_col``; it runs once."""
     spark = ds.orders.sparkSession
     checkpoint_root(spark)
     scope = None if changed_order_ids is None else changed_order_ids.select("order_id").distinct()
@@ -66,15 +64,12 @@ def refresh_table(build: Callable[[Dataset], DataFrame], ds: Dataset, path: str,
     stored_in_scope = stored if scope is None else stored.join(scope, "order_id", "left_semi")
     affected = differing_rows(fresh, stored_in_scope).select("order_id", partition_col).distinct().checkpoint(eager=True)
     parts = affected.select(partition_col).distinct().checkpoint(eager=True)
-    if before_write:
-        before_write(parts)
     if parts.isEmpty():
-        return parts
+        return
     kept = stored.join(parts, stored[partition_col].eqNullSafe(parts[partition_col]), "left_semi").join(
         affected.select("order_id").distinct(), "order_id", "left_anti")
     changed = fresh.join(affected.select("order_id").distinct(), "order_id", "left_semi")
     replace_partitions(kept.unionByName(changed), path, partition_col, parts)
-    return parts
 
 
 def mart_with_month(ds: Dataset) -> DataFrame:

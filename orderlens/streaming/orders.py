@@ -10,12 +10,12 @@ Two patterns:
 - Order-level figures (the mart, monthly and per-state reports) depend on all rows of an
   order, which may arrive in any order and arbitrarily late, so no watermark can close them.
   Each micro-batch (``foreachBatch``) stores its raw rows under a folder named by the batch
-  id, replacing it on replay, and then refreshes the stored per-order table for exactly the
-  orders the batch touched (see ``orderlens.plans.incremental``). Derived per-group tables
-  are refreshed for the groups those orders belong to or have left; these groups are noted
-  before the order rows change, so a replay still knows them. Progress lives in the query's
-  checkpoint; a restart resumes at the first unfinished batch and, since every write is
-  keyed by batch or by order, a replayed batch changes nothing.
+  id, replacing it on replay, and then works out exactly the orders the batch touched. The mart
+  replaces their rows in its stored months (see ``orderlens.plans.incremental``). The reports
+  store them beside those of earlier batches, never rewriting these, and aggregate each order's
+  latest rows. Progress lives in the query's checkpoint; a restart resumes at the first
+  unfinished batch and, since every write is keyed by batch or by order, a replayed batch
+  changes nothing.
 
 Each batch takes in all files that wait. A refresh reads the rows stored so far, so its cost hardly depends on
 the number of new files, and one batch for each file would make a backlog's cost grow with the square of its
@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import cents
@@ -35,18 +35,13 @@ from orderlens.functions.timestamps import is_malformed, purchase_month
 from orderlens.operators.cleaning import parse_order_timestamps, quarantine_malformed_timestamps
 from orderlens.operators.rollups import item_facts, payment_facts, review_facts
 from orderlens.plans import reports
-from orderlens.plans.incremental import MONTH, mart_with_month, refresh_table
+from orderlens.plans.incremental import MONTH, mart_with_month, refresh_table, restrict_to_orders
 from orderlens.plans.marts import delivery_days, is_delayed
 from orderlens.sources.schemas import ORDER_TIMESTAMPS, TABLES
 from orderlens.sources.tables import Dataset, bind_columns
 from orderlens.sources.versioned import read_current, replace_partitions
 
 
-# Per-order rows of the state report are partitioned by the hex text of the state, which
-# keeps every stored value (case, spaces, NULL) distinct and safe as a folder name.
-STATE_KEY = "state_key"
-
-
 def read_source(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the raw table ``name`` from the Parquet files arriving in ``folder``, with numbers that are
@@ -57,10 +52,8 @@ def read_source(spark: SparkSession, folder: str, name: str,
     return bind_columns(reader.parquet(folder), name)
 
 
-def _keyed(stream: DataFrame, name: str) -> DataFrame:
-    cols = TABLES[name].names
-    return stream.select(F.lit(name).alias("source"), "order_id",
-                         F.to_json(F.struct(*cols)).alias("row"))
+def _tagged(stream: DataFrame, name: str) -> DataFrame:
+    return stream.select(F.lit(name).alias("source"), F.struct(*TABLES[name].names).alias(name))
 
 
 def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict[str, DataFrame],
@@ -74,23 +67,22 @@ def run_order_streams(spark: SparkSession, sources: dict[str, str], static: dict
     ``<state_dir>/checkpoint``.
     """
     state_dir = state_dir.rstrip("/")
-    merged = reduce(DataFrame.unionByName, [
-        _keyed(read_source(spark, folder, name, max_files_per_trigger), name)
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        _tagged(read_source(spark, folder, name, max_files_per_trigger), name)
         for name, folder in sources.items()])
 
     def stored_rows(name: str) -> DataFrame:
         return spark.read.schema(TABLES[name]).parquet(f"{state_dir}/raw/{name}").select(*TABLES[name].names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        arrived = []
         for name in sources:
-            rows = batch.where(F.col("source") == name).select(
-                F.from_json("row", TABLES[name]).alias("r")).select("r.*")
-            rows.write.mode("overwrite").parquet(f"{state_dir}/raw/{name}/batch_id={batch_id}")
+            folder = f"{state_dir}/raw/{name}/batch_id={batch_id}"
+            batch.where(F.col("source") == name).select(f"{name}.*").write.mode("overwrite").parquet(folder)
+            arrived.append(spark.read.schema(TABLES[name]).parquet(folder).select("order_id"))
         frames = {name: stored_rows(name) for name in sources}
         frames.update(static)
-        on_batch(Dataset(frames=frames), batch.select("order_id").distinct(), batch_id)
-        batch.unpersist()
+        on_batch(Dataset(frames=frames), reduce(DataFrame.unionByName, arrived), batch_id)
 
     query = (merged.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -120,8 +112,7 @@ def _trend_rows(ds: Dataset) -> DataFrame:
     revs = review_facts(ds.reviews)
     rows = orders.join(pays, "order_id", "left").join(revs, "order_id", "left")
     return rows.select(
-        "order_id", purchase_month("order_purchase_timestamp").alias(MONTH),
-        "order_purchase_timestamp",
+        "order_id", "order_purchase_timestamp",
         F.when(F.col("payment_rows").isNotNull(), F.coalesce("payment_value", F.lit(0.0)))
         .alias("payment_value"),
         "review_score", is_delayed().alias("is_delayed"), delivery_days().alias("delivery_days"))
@@ -134,30 +125,25 @@ def _state_rows(ds: Dataset) -> DataFrame:
     rows = orders.join(item_facts(ds.items), "order_id", "left")
     return rows.select(
         "order_id", "customer_state", "order_status", "order_purchase_timestamp",
-        "order_delivered_customer_date", "order_estimated_delivery_date", "freight",
-        F.hex("customer_state").alias(STATE_KEY))
+        "order_delivered_customer_date", "order_estimated_delivery_date", "freight")
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Of each order the rows that the last batch touching it has stored."""
+    latest = F.max("batch_id").over(Window.partitionBy("order_id"))
+    return rows.withColumn("_latest", latest).where("batch_id = _latest").drop("batch_id", "_latest")
 
 
 def _refresh_report(build: Callable[[Dataset], DataFrame], ds: Dataset, changed: DataFrame,
-                    batch_id: int, base: str, key_col: str,
-                    aggregate: Callable[[DataFrame], DataFrame], group_key: Column,
-                    out_path: str) -> None:
-    """Refresh the stored per-order rows of the changed orders, then recompute ``aggregate``
-    for the groups that gained, lost or changed one and replace those groups' folders.
-
-    ``key_col`` is the partition column of the per-order rows; ``group_key`` maps an
-    aggregate row to the same key."""
-    spark, rows_path = ds.orders.sparkSession, f"{base}/order_rows"
-    noted = f"{base}/changed_groups/batch_id={batch_id}"
-    parts = refresh_table(build, ds, rows_path, key_col, changed,
-                          before_write=lambda parts: parts.write.mode("append").parquet(noted))
-    groups = spark.read.schema(parts.schema).parquet(noted).distinct()
-    if groups.isEmpty():
-        return
-    stored = read_current(spark, rows_path, build(_empty(spark)).schema, key_col)
-    rows = stored.join(groups, stored[key_col].eqNullSafe(groups[key_col]), "left_semi")
-    replace_partitions(aggregate(rows).withColumn("_group", group_key), out_path, "_group",
-                       groups.select(F.col(key_col).alias("_group")))
+                    batch_id: int, base: str, aggregate: Callable[[DataFrame], DataFrame],
+                    group_key: Column, out_path: str) -> None:
+    """Store the per-order rows of the changed orders as those of this batch, then replace the report by
+    ``aggregate`` of all orders. ``group_key`` names the folder of each of its rows."""
+    rows_path = f"{base}/order_rows/data"
+    fresh = build(restrict_to_orders(ds, changed))
+    fresh.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
+    stored = ds.orders.sparkSession.read.schema(fresh.schema.add("batch_id", "long")).parquet(rows_path)
+    replace_partitions(aggregate(_latest_rows(stored)).withColumn("_group", group_key), out_path, "_group")
 
 
 def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
@@ -170,8 +156,7 @@ def stream_monthly_trend(spark: SparkSession, sources: dict[str, str],
     schema = _trend_rows(_empty(spark)).schema
 
     def on_batch(ds: Dataset, changed: DataFrame, batch_id: int) -> None:
-        _refresh_report(_trend_rows, ds, changed, batch_id, base, MONTH, reports.monthly_trend,
-                        F.col(MONTH), out_path)
+        _refresh_report(_trend_rows, ds, changed, batch_id, base, reports.monthly_trend, F.col(MONTH), out_path)
 
     run_order_streams(spark, sources, static, state_dir, on_batch, max_files_per_trigger)
     return _read_groups(spark, out_path, reports.monthly_trend(
@@ -187,8 +172,9 @@ def stream_state_delivery(spark: SparkSession, sources: dict[str, str],
     schema = _state_rows(_empty(spark)).schema
 
     def on_batch(ds: Dataset, changed: DataFrame, batch_id: int) -> None:
-        _refresh_report(_state_rows, ds, changed, batch_id, base, STATE_KEY,
-                        reports.state_delivery_performance, F.hex("customer_state"), out_path)
+        # The hex text keeps every stored value (case, spaces, NULL) distinct and safe as a folder name.
+        _refresh_report(_state_rows, ds, changed, batch_id, base, reports.state_delivery_performance,
+                        F.hex("customer_state"), out_path)
 
     run_order_streams(spark, sources, static, state_dir, on_batch, max_files_per_trigger)
     empty = reports.state_delivery_performance(spark.createDataFrame([], schema))
