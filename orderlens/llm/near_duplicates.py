@@ -7,9 +7,13 @@ agree by chance, estimates the similarity of a candidate pair. What passes is co
 the full sets, and confirmed links are joined to components.
 
 Documents with equal sets are one vertex from the start. Within a band's group of documents,
-however large, pairs are not listed: each member is first held against a few pivots. Only
-where a group still falls into several components are the members outside its largest
-component compared with the rest.
+however large, pairs are not listed: each member is first held against a few pivots. Where a
+group still falls into several components, the members outside its largest component are
+searched for further links. Small groups list these pairs. In large ones each member is
+described by how its set differs from that of a hub, a central document of the largest
+component: two members of which at most one is linked with the hub can only be similar if they
+share enough of these differences, so that one of the rarest is among them (see
+``pairs_by_difference``).
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ HASHES = BANDS * ROWS
 #: How far an estimate may lie below the threshold: five standard deviations at 0.8.
 MARGIN = 0.15
 PIVOTS = 4  # drawn from each band's group; a document is confirmed with its nearest three
+SMALL_GROUP = 20  # most members of a band's group whose pairs are listed
+SHARES = 16  # into which the members around a hub are dealt, since a hub may have very many
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.random.default_rng(20).integers(1, 2**31, HASHES, dtype=np.int64) * 2 + 1
@@ -119,6 +125,60 @@ def _confirm(width: int, percent: int) -> Callable:
     return confirm
 
 
+def _differences(width: int) -> Callable:
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple = (None, None)
+        for batch in batches:
+            hub, text, hub_text = batch.column(0), *(batch.column(i).cast(pa.binary()) for i in (3, 4))
+            for start in range(0, batch.num_rows, 500):
+                sizes, hub_sizes, found = [], [], []
+                for i in range(start, min(start + 500, batch.num_rows)):
+                    if held[0] != hub[i].as_py():
+                        held = hub[i].as_py(), shingles(hub_text[i].as_py(), width)
+                    own = shingles(text[i].as_py(), width)
+                    sizes.append(len(own))
+                    hub_sizes.append(len(held[1]))
+                    found.append(np.setxor1d(own, held[1], assume_unique=True).view(np.int64))
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                part = batch.slice(start, 500)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array(sizes, pa.int64()), pa.array(hub_sizes, pa.int64()),
+                     pa.ListArray.from_arrays(ends, np.concatenate(found))],
+                    names=["hub", "id", "label", "size", "hub_size", "differences"])
+    return differ
+
+
+def pairs_by_difference(around: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members around the same hub that may be similar enough, none missing, except
+    those within one ``label`` and those that are both linked with the hub.
+
+    With x and y differences from the hub, two sets of sizes m and n differ in x + y shingles less twice
+    the common differences, and are linked if that is at most c * (m + n), c = (100 - percent) / (100 +
+    percent). So they need (x + y - c * (m + n)) / 2 common differences. If a is not linked with the hub this
+    is above 0, and the first common one, rarest first, must stand early enough in both lists to leave
+    room for the others. Differences of a single label come first and never match.
+    """
+    c, total = 100 - percent, 100 + percent
+    sized = around.withColumn("count", F.size("differences").cast("long"))
+    each = sized.select("hub", "id", "label", "size", "hub_size", "count", F.explode("differences").alias("shingle"))
+    shared = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
+                                                F.max("label").alias("high")).where("low <> high")
+    lists = each.join(shared.select("hub", "shingle", "n"), ["hub", "shingle"]).groupBy(
+        "hub", "id", "label", "size", "hub_size", "count").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("list"))
+    # ``left`` counts the differences from this one to the end of the list.
+    placed = lists.select("*", F.posexplode("list").alias("place", "one")).select(
+        "hub", "one.shingle", "id", "label", "size", "hub_size", "count", (F.size("list") - F.col("place")).alias("left"))
+    placed = stored(placed.where(f"""200 * left >= {total} * count - {c} * (size + hub_size)
+                                     OR 2 * {total} * left > {total} * count - {c} * (size - hub_size)"""), "differences")
+    a = placed.where(f"""{total} * count > {c} * (size + hub_size)
+                         AND 200 * left >= {total} * count - {c} * (size + hub_size)""")
+    b = placed.where(f"2 * {total} * left > {total} * count - {c} * (size - hub_size)")
+    return a.alias("a").join(b.alias("b"), ["hub", "shingle"]).where(f"""a.label <> b.label AND
+        2 * {total} * least(a.left, b.left) >= {total} * (a.count + b.count) - {c} * (a.size + b.size)""").select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -177,13 +237,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "band", "id", F.coalesce("component", "id").alias("label"))
     counts = members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
     split = counts.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("most"),
-                                       F.count(F.lit(1)).alias("labels")).where("labels > 1")
+                                       F.count(F.lit(1)).alias("labels"), F.sum("n").alias("members")).where("labels > 1")
     open_bands = stored(members.join(split, "band"), "open-bands")
-    rest = open_bands.where("label <> most").select("band", F.col("id").alias("a"),
-                                                    F.col("label").alias("label_a"))
-    pairs = (rest.join(open_bands.withColumnRenamed("id", "b"), "band")
-             .where("label_a <> label AND (label = most OR a < b)").select("a", "b").distinct())
-    more = linked(promising(pairs).select("a", "b"))
+    small = open_bands.where(F.col("members") <= SMALL_GROUP)
+    rest = small.where("label <> most").select("band", F.col("id").alias("a"), F.col("label").alias("label_a"))
+    pairs = (rest.join(small.withColumnRenamed("id", "b"), "band")
+             .where("label_a <> label AND (label = most OR a < b)").select("a", "b"))
+
+    # Central documents are the nearest pivot of many others.
+    hubs = links.groupBy(F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("n")).join(labels, "id").groupBy(
+        F.col("component").alias("most")).agg(F.max_by("id", F.struct("n", "id")).alias("hub"))
+    around = open_bands.where(F.col("members") > SMALL_GROUP).select("most", "id", "label").distinct().join(
+        hubs, "most", "left").select(F.coalesce("hub", "most").alias("hub"), "id", "label",
+                                     F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share"))
+    # One text for each hub, since differences only compare if they are from the same set.
+    hub_texts = texts.join(around.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").groupBy(
+        F.col("id").alias("hub")).agg(F.min("text").alias("hub_text")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    around = stored(around.join(texts, "id").join(hub_texts, ["hub", "share"]).select(
+        "hub", "id", "label", "text", "hub_text").mapInArrow(_differences(width), f"hub {kind}, id {kind}, label {kind}, "
+                                                            "size long, hub_size long, differences array<long>"), "around-hubs")
+    to_hub = around.where((100 + percent) * F.size("differences") <= (100 - percent) * (F.col("size") + F.col("hub_size")))
+    pairs = pairs.unionByName(pairs_by_difference(around, percent)).distinct()
+    more = linked(promising(pairs).select("a", "b")).unionByName(to_hub.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     groups = components(links.unionByName(more), "a", "b")
 
     whole = same.select("n_shingles", "same", F.col("id").alias("first")).join(

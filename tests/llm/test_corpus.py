@@ -74,6 +74,35 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_searched_without_listing_its_pairs(spark):
+    rng = random.Random(8)
+    base, made = words(rng, 150).split(), {}
+    for i in range(240):  # made-up copies with 0 to 16 replaced words, so on both sides of the threshold
+        copy = list(base)
+        for k in rng.sample(range(150), i % 17):
+            copy[k] = words(rng, 1) + str(i)
+        made[i] = " ".join(copy)
+    sets = {i: set(itertools.pairwise(text.split())) for i, text in made.items()}
+    links = {(a, b) for a, b in itertools.combinations(sets, 2)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    first = {i: i for i in sets}
+    for _ in range(5):
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    docs = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == first and len(set(first.values())) > 10
+
+    number = {shingle: k for k, shingle in enumerate(sorted(set().union(*sets.values())))}
+    around = spark.createDataFrame(
+        [(0, i, i, len(s), len(sets[0]), [number[x] for x in s ^ sets[0]]) for i, s in sets.items()],
+        "hub long, id long, label long, size long, hub_size long, differences array<long>")
+    pairs = {tuple(r) for r in near_duplicates.pairs_by_difference(around, 80).distinct().collect()}
+    to_hub = {0} | {b for a, b in links if a == 0}
+    assert {(a, b) for a, b in links if a and not {a, b} <= to_hub} <= pairs
+    assert len(pairs) < 3 * len(sets)
+
+
 def test_repeated_strings_match_a_scan(docs, texts, nothing):
     seen: dict[bytes, int] = {}
     expected = {}
