@@ -254,12 +254,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hub_texts = texts.join(around.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").groupBy(
         F.col("id").alias("hub")).agg(F.min("text").alias("hub_text")).withColumn(
         "share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
-    around = stored(around.join(texts, "id").join(hub_texts, ["hub", "share"]).select(
-        "hub", "id", "label", "text", "hub_text").mapInArrow(_differences(width), f"hub {kind}, id {kind}, label {kind}, "
-                                                            "size long, hub_size long, differences array<long>"), "around-hubs")
+    around = around.join(texts, "id").join(hub_texts, ["hub", "share"]).select("hub", "id", "label", "text", "hub_text")
+    around = stored(around.mapInArrow(_differences(width), f"hub {kind}, id {kind}, label {kind}, size long, "
+                                      "hub_size long, differences array<long>"), "around-hubs")
     to_hub = around.where((100 + percent) * F.size("differences") <= (100 - percent) * (F.col("size") + F.col("hub_size")))
     pairs = pairs.unionByName(pairs_by_difference(around, percent)).distinct()
-    more = linked(promising(pairs).select("a", "b")).unionByName(to_hub.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    more = linked(promising(pairs).select("a", "b")).unionByName(
+        to_hub.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     groups = components(links.unionByName(more), "a", "b")
 
     whole = same.select("n_shingles", "same", F.col("id").alias("first")).join(
